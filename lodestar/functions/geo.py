@@ -57,26 +57,6 @@ class RadiusGrid:
         n = F.floor(F.lit(360.0) / width).cast("long")
         return F.when((cmin <= F.lit(self.sin_half_r)) | (n < 3), F.lit(1)).otherwise(n)
 
-    def cell(self, lon, band: Column) -> Column:
-        n = self.cells_in_band(band)
-        return F.pmod(F.floor((_c(lon) + F.lit(180.0)) * n / F.lit(360.0)).cast("long"), n)
-
-    def home_key(self, lat, lon) -> Column:
-        """The single (band, cell) of a point."""
-        b = self.band(lat)
-        return F.struct(b.alias("band"), self.cell(lon, b).alias("cell"))
-
-    def reach_keys(self, lat, lon) -> Column:
-        """Every (band, cell) whose home points may lie within the radius of this point."""
-        b0 = self.band(lat)
-        bands = F.filter(
-            F.array(b0 - 1, b0, b0 + 1), lambda b: (b >= 0) & (b < F.lit(self.n_bands))
-        )
-
-        def keys_for(b: Column) -> Column:
-            n = self.cells_in_band(b)
-            c = self.cell(lon, b)
-            cells = F.array_distinct(F.array(F.pmod(c - 1, n), c, F.pmod(c + 1, n)))
-            return F.transform(cells, lambda x: F.struct(b.alias("band"), x.alias("cell")))
-
-        return F.flatten(F.transform(bands, keys_for))
+    def cell(self, lon, band: Column, n_cells: Column) -> Column:
+        """Longitude cell of ``lon`` within ``band`` split into ``n_cells`` (wraps)."""
+        return F.pmod(F.floor((_c(lon) + F.lit(180.0)) * n_cells / F.lit(360.0)).cast("long"), n_cells)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.geo import HALF_CIRCUMFERENCE_KM
 from lodestar.operators.spatial import pairs_within
+from lodestar.session import cut_lineage
 
 RELEVANT_CATEGORIES = ("water", "battery", "medicine")  # products whose demand hazards lift
 NO_ALERT_DISTANCE = 9999.0  # reported when no alert has been issued yet
@@ -115,41 +116,37 @@ def active_severity_days(stores: DataFrame, events: DataFrame, radius_km: float
     return days.groupBy("store_id", "sale_date").agg(F.max("severity").cast("double").alias("active_severity"))
 
 
-def _nearest_alert_pairs(stores: DataFrame, events: DataFrame, first_radius_km: float = 500.0) -> DataFrame:
+def _nearest_alert_pairs(stores: DataFrame, events: DataFrame, first_radius_km: float = 500.0,
+                         growth: float = 4.0) -> DataFrame:
     """Store-event pairs that can set a store's nearest-alert distance on some day.
 
-    Rings of doubling radius: pairs within the first radius are all kept. A store needs
+    Rings of growing radius: pairs within the first radius are all kept. A store needs
     the next ring only for days before its first alert inside the current ring, so the
     next ring only looks at events alerted before that day. The last ring has no radius
     but by then only early-alerted events of stores with no near alert remain.
     """
-    pts = store_points(stores)
-    ev = events.select("event_id", "event_lat", "event_lon", "alert_time")
+    pts = cut_lineage(store_points(stores))
+    ev = cut_lineage(events.select("event_id", "event_lat", "event_lon", "alert_time"))
     first_alert = ev.agg(F.min("alert_time")).first()[0]  # one scalar
-    found = pairs_within(pts, ev, first_radius_km).select("store_id", "alert_time", "distance_km")
+    found = cut_lineage(pairs_within(pts, ev, first_radius_km).select("store_id", "alert_time", "distance_km"))
     pieces = [found]
     # per store, the earliest alert within the rings searched so far (null: none yet)
-    reach = pts.join(
-        found.groupBy("store_id").agg(F.min("alert_time").alias("_resolved_from")), "store_id", "left"
-    )
+    resolved = found.groupBy("store_id").agg(F.min("alert_time").alias("_resolved_from"))
     inner = first_radius_km
-    while inner < HALF_CIRCUMFERENCE_KM:
-        outer = inner * 2 if inner * 2 < HALF_CIRCUMFERENCE_KM else HALF_CIRCUMFERENCE_KM * 1.01
-        if first_alert is None:
-            break
-        open_stores = reach.where(
+    while inner < HALF_CIRCUMFERENCE_KM and first_alert is not None:
+        outer = inner * growth if inner * growth < HALF_CIRCUMFERENCE_KM else HALF_CIRCUMFERENCE_KM * 1.01
+        open_stores = pts.join(resolved, "store_id", "left").where(
             F.col("_resolved_from").isNull() | (F.col("_resolved_from") > F.lit(first_alert))
         )
-        ring = pairs_within(open_stores, ev, outer).where(
+        # each ring is small and the next one depends on it: materialise it once
+        ring = cut_lineage(pairs_within(open_stores, ev, outer).where(
             (F.col("distance_km") >= F.lit(inner))
             & (F.col("_resolved_from").isNull() | (F.col("alert_time") < F.col("_resolved_from")))
-        ).select("store_id", "alert_time", "distance_km")
+        ).select("store_id", "alert_time", "distance_km"))
         pieces.append(ring)
-        ring_first = ring.groupBy("store_id").agg(F.min("alert_time").alias("_ring_from"))
-        reach = reach.join(ring_first, "store_id", "left").select(
-            "store_id", "store_lat", "store_lon",
-            F.least("_resolved_from", "_ring_from").alias("_resolved_from"),
-        )
+        resolved = resolved.unionByName(
+            ring.groupBy("store_id").agg(F.min("alert_time").alias("_resolved_from"))
+        ).groupBy("store_id").agg(F.min("_resolved_from").alias("_resolved_from"))
         inner = outer
     out = pieces[0]
     for p in pieces[1:]:

@@ -29,12 +29,28 @@ def pairs_within(
     grid = RadiusGrid(radius_km)
     llat, llon = left_latlon
     rlat, rlon = right_latlon
-    lk = left.where(F.col(llat).isNotNull() & F.col(llon).isNotNull()).withColumn(
-        "_cell", grid.home_key(llat, llon)
+    # Each step is its own column so the generated code stays small.
+    lk = (
+        left.where(F.col(llat).isNotNull() & F.col(llon).isNotNull())
+        .withColumn("_band", grid.band(llat))
+        .withColumn("_n", grid.cells_in_band(F.col("_band")))
+        .withColumn("_cell", grid.cell(llon, F.col("_band"), F.col("_n")))
+        .drop("_n")
     )
-    rk = right.where(F.col(rlat).isNotNull() & F.col(rlon).isNotNull()).withColumn(
-        "_cell", F.explode(grid.reach_keys(rlat, rlon))
+    b0 = grid.band(rlat)
+    rk = (
+        right.where(F.col(rlat).isNotNull() & F.col(rlon).isNotNull())
+        .withColumn("_band", F.explode(F.array(b0 - 1, b0, b0 + 1)))
+        .where((F.col("_band") >= 0) & (F.col("_band") < F.lit(grid.n_bands)))
+        .withColumn("_n", grid.cells_in_band(F.col("_band")))
+        .withColumn("_c", grid.cell(rlon, F.col("_band"), F.col("_n")))
+        .withColumn(
+            "_cell",
+            F.explode(F.array_distinct(F.array(F.pmod(F.col("_c") - 1, F.col("_n")), F.col("_c"),
+                                               F.pmod(F.col("_c") + 1, F.col("_n"))))),
+        )
+        .drop("_n", "_c")
     )
-    joined = lk.join(rk, "_cell").drop("_cell")
+    joined = lk.join(rk, ["_band", "_cell"]).drop("_band", "_cell")
     dist = haversine_km(F.col(llat), F.col(llon), F.col(rlat), F.col(rlon))
     return joined.withColumn(distance_col, dist).where(F.col(distance_col) < F.lit(float(radius_km)))

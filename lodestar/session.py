@@ -44,6 +44,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and drop its lineage."""
-    ensure_rdd_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared folder and scan it back.
+
+    One job writes it (a reliable RDD checkpoint would compute the plan twice); the
+    scan has no lineage, and executors lost later simply re-read the files.
+    """
+    path = run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
