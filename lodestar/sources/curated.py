@@ -120,7 +120,7 @@ def parse_sheet_dates(raw: DataFrame) -> DataFrame:
     """Parse typed day-first dates; ``date_valid`` is false only for unparseable text."""
     text = F.col("updated_date")
     strict = text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
-    parsed = F.when(strict, F.try_to_date(text, F.lit("dd/MM/yyyy")))
+    parsed = F.when(strict, F.try_to_date(text, "dd/MM/yyyy"))
     return raw.select(
         "row_index",
         "category",
