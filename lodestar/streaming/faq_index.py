@@ -32,7 +32,7 @@ def _index_rows(docs: DataFrame, buckets: int) -> DataFrame:
 
 def build_or_refresh(spark: SparkSession, docs: DataFrame, index_path: str, buckets: int = 16) -> DataFrame:
     """Create the index at ``index_path``, or refresh it from the current ``docs``."""
-    if not path_exists(spark, index_path + "/_SUCCESS"):
+    if not path_exists(spark, index_path):
         rows = _index_rows(docs, buckets)
         rows.write.mode("overwrite").partitionBy("_bucket").parquet(index_path)
         return read_index(spark, index_path)

@@ -45,7 +45,7 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
         bad = cur.sales_is_bad(batch)
         batch.where(bad).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         valid = batch.where(~bad).select(*cols)
-        had_table = path_exists(spark, sales_path + "/_SUCCESS")
+        had_table = path_exists(spark, sales_path)
         old_span = _span(spark, sales_path) if had_table else None
         old_series = spark.read.parquet(sales_path).select(*SERIES).distinct() if had_table else None
         old_series = cut_lineage(old_series) if old_series is not None else None
@@ -58,7 +58,7 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
         new_series = changed.select(*SERIES).distinct()
         if old_series is not None:
             new_series = new_series.join(old_series, SERIES, "left_anti")
-        if (not had_table or not path_exists(spark, labels_path + "/_SUCCESS") or span[0] != old_span[0]
+        if (not had_table or not path_exists(spark, labels_path) or span[0] != old_span[0]
                 or new_series.limit(1).count() > 0):
             # the whole panel changes shape: rebuild every label
             full = cut_lineage(_labels(curated, span))
@@ -78,7 +78,7 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
         ctx = curated.join(windows, SERIES).where(
             F.col("sale_date").between(F.date_sub("lo", CONTEXT), F.date_add("hi", CONTEXT))
         ).select(*cur.SALES_COLUMNS)
-        fresh = _labels(ctx, span).join(windows, SERIES).where(F.col("sale_date").between("lo", "hi"))
+        fresh = _labels(ctx, span).join(windows, SERIES).where(F.col("sale_date").between(F.col("lo"), F.col("hi")))
         fresh = fresh.select(*LABEL_COLUMNS)
         # The recomputed frame covers only dates near the windows, but its panel spans
         # the whole table; rows outside a series' window are dropped above.

@@ -28,7 +28,7 @@ def upsert(spark: SparkSession, table_path: str, updates: DataFrame, partition_c
     parts = touched_partitions(updates, partition_col)
     if not parts:
         return parts
-    if path_exists(spark, table_path + "/_SUCCESS"):
+    if path_exists(spark, table_path):
         current = spark.read.parquet(table_path).where(F.col(partition_col).isin(parts))
         merged = combine(current.select(*updates.columns).unionByName(updates)).select(*updates.columns)
         merged = cut_lineage(merged)
