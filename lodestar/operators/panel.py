@@ -27,10 +27,13 @@ def date_span(curated_sales: DataFrame) -> tuple[dt.date, dt.date]:
 
 
 def series_day_maps(df: DataFrame, date_col: str, values: list[str], name: str) -> DataFrame:
-    """Per series, a map day -> struct(values), gathered after one shuffle on the series."""
+    """Per series, a map day -> struct(values).
+
+    Needs the rows clustered by series; input already hash-partitioned on
+    (store_id, sku_id) (see ``cluster_by_series``) is not shuffled again.
+    """
     return (
-        df.repartition(*SERIES)
-        .groupBy(*SERIES)
+        df.groupBy(*SERIES)
         .agg(
             F.map_from_entries(
                 F.collect_list(F.struct(F.col(date_col), F.struct(*[F.col(v) for v in values])))
@@ -39,6 +42,12 @@ def series_day_maps(df: DataFrame, date_col: str, values: list[str], name: str)
     )
 
 
+def cluster_by_series(raw: DataFrame) -> DataFrame:
+    """Hash-partition raw rows on (store_id, sku_id) before curation, so the keyed
+    de-duplication, the series gathering and every window share this one shuffle."""
+    return raw.repartition(*SERIES)
+
+
 def expand_days(series: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """One row per series and day of [start, end]; ``position`` counts days from start."""
     days = F.sequence(F.lit(start), F.lit(end))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import hazards, series
-from lodestar.operators.panel import SERIES, date_span, expand_days, lookup, series_day_maps
+from lodestar.operators.panel import SERIES, cluster_by_series, date_span, expand_days, lookup, series_day_maps
 from lodestar.session import run_dir
 from lodestar.sources import curated as cur
 from lodestar.sources.sinks import write_snapshot
@@ -46,6 +46,15 @@ class RetailInputs:
     def stock(self) -> DataFrame:
         return cur.curate_stock(self.raw("stock_levels"))[0]
 
+    @cached_property
+    def sales_by_series(self) -> DataFrame:
+        """Curated sales, clustered by series with a single shuffle."""
+        return cur.curate_sales(cluster_by_series(self.raw("daily_sales")))[0]
+
+    @cached_property
+    def stock_by_series(self) -> DataFrame:
+        return cur.curate_stock(cluster_by_series(self.raw("stock_levels")))[0]
+
     @cached_property
     def events(self) -> DataFrame:
         return cur.curate_hazards(self.raw("hazard_alerts"))[0]
@@ -86,9 +95,9 @@ def panel_frame(inp: RetailInputs, *, sales_values=(), stock: bool = False, haza
     the window features need.
     """
     start, end = inp.span
-    s = series_day_maps(inp.sales, "sale_date", ["units_sold", *sales_values], "_sales")
+    s = series_day_maps(inp.sales_by_series, "sale_date", ["units_sold", *sales_values], "_sales")
     if stock:
-        st = series_day_maps(inp.stock, "snapshot_date", ["on_hand_units", "incoming_units", "stockouts"], "_stock")
+        st = series_day_maps(inp.stock_by_series, "snapshot_date", ["on_hand_units", "incoming_units", "stockouts"], "_stock")
         s = s.join(st, SERIES, "left")
     if hazards_:
         sd = inp.store_days()
