@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators import hazards, series
@@ -166,24 +166,23 @@ def load_sku_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per arrival day (UTC date of loaded_at): rows, repeats, corrections, late and bad rows."""
+    """Per arrival day (UTC date of loaded_at): rows, repeats, corrections, late and bad rows.
+
+    One shuffle on the sales key: identical rows (which share the key) collapse with
+    their multiplicity, and the first load of each key is a window over the same
+    clustering; the per-day counts are partial aggregates.
+    """
     raw = read_raw(spark, base_dir, "daily_sales")
-    day = F.to_date("loaded_at")
-    per_day = raw.groupBy(day.alias("arrival_day")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.expr("loaded_at > timestamp(sale_date) + INTERVAL 2 DAYS")).alias("late"),
-        F.count_if(cur.sales_is_bad(raw)).alias("bad"),
-    )
-    distinct = raw.distinct()
-    first_load = distinct.groupBy(*cur.SALES_KEY).agg(F.min("loaded_at").alias("_first"))
-    dist_day = distinct.join(first_load, cur.SALES_KEY).groupBy(day.alias("arrival_day")).agg(
-        F.count(F.lit(1)).alias("_distinct"),
-        F.count_if(F.col("loaded_at") > F.col("_first")).alias("corrections"),
-    )
-    return per_day.join(dist_day, "arrival_day").select(
-        "arrival_day", "rows", (F.col("rows") - F.col("_distinct")).alias("repeats"),
-        F.col("corrections").cast("long").alias("corrections"),
-        F.col("late").cast("long").alias("late"), F.col("bad").cast("long").alias("bad"),
+    copies = raw.repartition(*cur.SALES_KEY).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min("loaded_at").over(Window.partitionBy(*cur.SALES_KEY))
+    rows = copies.withColumn("_first", first)
+    late = F.expr("loaded_at > timestamp(sale_date) + INTERVAL 2 DAYS")
+    return rows.groupBy(F.to_date("loaded_at").alias("arrival_day")).agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.sum(F.col("_n") - 1).cast("long").alias("repeats"),
+        F.count_if(F.col("loaded_at") > F.col("_first")).cast("long").alias("corrections"),
+        F.sum(F.when(late, F.col("_n")).otherwise(0)).cast("long").alias("late"),
+        F.sum(F.when(cur.sales_is_bad(rows), F.col("_n")).otherwise(0)).cast("long").alias("bad"),
     )
 
 
