@@ -61,8 +61,7 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
         if (not had_table or not path_exists(spark, labels_path) or span[0] != old_span[0]
                 or new_series.limit(1).count() > 0):
             # the whole panel changes shape: rebuild every label
-            full = cut_lineage(_labels(curated, span))
-            full.write.mode("overwrite").partitionBy("sale_date").parquet(labels_path)
+            _labels(curated, span).write.mode("overwrite").partitionBy("sale_date").parquet(labels_path)
             return
         # series-day windows in play
         windows = changed.groupBy(*SERIES).agg(
