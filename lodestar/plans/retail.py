@@ -46,10 +46,9 @@ class RetailInputs:
     def stock(self) -> DataFrame:
         return cur.curate_stock(self.raw("stock_levels"))[0]
 
-    @cached_property
-    def sales_by_series(self) -> DataFrame:
-        """Curated sales, clustered by series with a single shuffle."""
-        return cur.curate_sales(cluster_by_series(self.raw("daily_sales")))[0]
+    def sales_by_series(self, values: tuple[str, ...] = ()) -> DataFrame:
+        """Curated units (and ``values``), clustered by series with a single shuffle."""
+        return cur.current_sales(cluster_by_series(self.raw("daily_sales")), ["units_sold", *values])
 
     @cached_property
     def stock_by_series(self) -> DataFrame:
@@ -95,7 +94,7 @@ def panel_frame(inp: RetailInputs, *, sales_values=(), stock: bool = False, haza
     the window features need.
     """
     start, end = inp.span
-    s = series_day_maps(inp.sales_by_series, "sale_date", ["units_sold", *sales_values], "_sales")
+    s = series_day_maps(inp.sales_by_series(tuple(sales_values)), "sale_date", ["units_sold", *sales_values], "_sales")
     if stock:
         st = series_day_maps(inp.stock_by_series, "snapshot_date", ["on_hand_units", "incoming_units", "stockouts"], "_stock")
         s = s.join(st, SERIES, "left")

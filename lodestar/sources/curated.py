@@ -48,6 +48,13 @@ def with_recomputed_revenue(df: DataFrame) -> DataFrame:
     return df.withColumn("revenue", F.round(F.col("units_sold") * F.col("price"), 2))
 
 
+def current_sales(raw: DataFrame, values: list[str]) -> DataFrame:
+    """The curated (latest valid) row per sales key, carrying only ``values``; reading
+    fewer columns lets the scan skip the rest."""
+    valid = raw.where(~sales_is_bad(raw))
+    return latest_per_key(valid, SALES_KEY, "loaded_at", [*SALES_KEY, *values, "loaded_at"]).select(*SALES_KEY, *values)
+
+
 def curate_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current sales per (store, sku, day): latest valid ``loaded_at`` wins.
 
