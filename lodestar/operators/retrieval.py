@@ -102,11 +102,31 @@ def top_k(scored: DataFrame, k: int, score: str = "score", group: str = "questio
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def cosine_top_k(qvec: DataFrame, cvec: DataFrame, k: int = 5) -> DataFrame:
+def cosine_top_k(qvec: DataFrame, cvec: DataFrame, k: int = 5, chunk_filter=None) -> DataFrame:
+    """Best ``k`` chunks per question by cosine (score > 0). ``chunk_filter`` (a Column
+    over the chunk vector table, e.g. a metadata condition) restricts the candidates
+    before scoring."""
+    if chunk_filter is not None:
+        cvec = cvec.where(chunk_filter)
     s = cosine_scores(qvec, cvec).where(F.col("score") > 0)
     return top_k(s, k).select("question_id", "rank", "faq_id", "pair_no", "score")
 
 
+def embed_with(df: DataFrame, text_col: str, encoder, out: str = "vector") -> DataFrame:
+    """Vectors from a caller-supplied encoder: ``encoder(list[str]) -> list[list[float]]``
+    runs once per Arrow batch in the Python workers (e.g. a local embedding model).
+    Vectors are scaled to unit length so the cosine scoring above applies unchanged."""
+
+    @F.pandas_udf("array<double>")
+    def encode(texts: pd.Series) -> pd.Series:
+        vecs = np.asarray(encoder(texts.fillna("").tolist()), dtype=float)
+        norms = np.linalg.norm(vecs, axis=1, keepdims=True)
+        vecs = np.divide(vecs, norms, out=np.zeros_like(vecs), where=norms > 0)
+        return pd.Series(list(vecs))
+
+    return df.withColumn(out, encode(F.col(text_col)))
+
+
 # ---------------------------------------------------------------- approximate search
 def _signatures(tables: int, bits: int, seed: int, key_cols: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,11 +209,28 @@ def hybrid_search(questions: DataFrame, chunks: DataFrame, k: int = 5, depth: in
     return reciprocal_rank_fusion([bm, vec], k)
 
 
+def rerank_with(candidates: DataFrame, questions: DataFrame, chunks: DataFrame, scorer, k: int = 5) -> DataFrame:
+    """Re-order candidates with a caller-supplied pairwise scorer (e.g. a cross-encoder):
+    ``scorer(list[str] questions, list[str] chunk texts) -> list[float]`` runs once per
+    Arrow batch of candidate pairs. Keeps the best ``k`` per question."""
+    pairs = (candidates.select("question_id", "faq_id", "pair_no")
+             .join(questions.select("question_id", "question"), "question_id")
+             .join(chunks.select("faq_id", "pair_no", "text"), ["faq_id", "pair_no"]))
+
+    def run(batches):
+        for pdf in batches:
+            scores = scorer(pdf["question"].fillna("").tolist(), pdf["text"].fillna("").tolist())
+            yield pdf[["question_id", "faq_id", "pair_no"]].assign(rerank_score=np.asarray(scores, dtype=float))
+
+    scored = pairs.mapInPandas(run, "question_id long, faq_id long, pair_no int, rerank_score double")
+    return top_k(scored, k, score="rerank_score").select("question_id", "rank", "faq_id", "pair_no", "rerank_score")
+
+
 def rerank(candidates: DataFrame, questions: DataFrame, chunks: DataFrame, k: int = 5,
            cosine_weight: float = 0.5) -> DataFrame:
     """Re-order candidates by a pairwise score that reads both texts together:
     a blend of the term-vector cosine and the token Jaccard of the question with the
-    chunk's own question. Keeps the best ``k``."""
+    chunk's own question. Keeps the best ``k``. ``rerank_with`` takes any scorer."""
     q = questions.select("question_id", F.array_distinct(tx.word_tokens("question")).alias("_qt"))
     c = chunks.select("faq_id", "pair_no", F.array_distinct(tx.word_tokens("question")).alias("_ct"))
     qv = embed_questions(questions).withColumnRenamed("vector", "_qv")
