@@ -29,27 +29,44 @@ def _quarantine(batch: DataFrame, bad, path: str, batch_id: int) -> None:
 
 
 # ---------------------------------------------------------------- sales
-def sales_batch_handler(spark: SparkSession, table_path: str, quarantine_path: str):
+SALES_STATE_COLUMNS = ["store_id", "sku_id", "sale_date", "units_sold", "price", "promo_flag", "loaded_at"]
+
+
+def sales_partitioning(store_buckets: int) -> list[str]:
+    """Partition columns of the curated sales table: the sale day, and with
+    ``store_buckets`` > 1 a store bucket under it, so a late row rewrites one
+    (day, bucket) file group instead of the whole day."""
+    return ["sale_date"] if store_buckets <= 1 else ["sale_date", "_store_bucket"]
+
+
+def merge_sales_batch(spark: SparkSession, table_path: str, valid: DataFrame, store_buckets: int = 1) -> list:
+    """Upsert valid raw sales rows into the curated table; returns touched partitions."""
+    rows = valid.select(*SALES_STATE_COLUMNS)
+    if store_buckets > 1:
+        rows = rows.withColumn("_store_bucket", F.pmod(F.col("store_id"), F.lit(store_buckets)))
+    keep = rows.columns
+    return upsert(spark, table_path, rows, sales_partitioning(store_buckets),
+                  lambda r: cur.latest_per_key(r, cur.SALES_KEY, "loaded_at", keep))
+
+
+def sales_batch_handler(spark: SparkSession, table_path: str, quarantine_path: str, store_buckets: int = 1):
     def handle(batch: DataFrame, batch_id: int) -> None:
         bad = cur.sales_is_bad(batch)
         _quarantine(batch, bad, quarantine_path, batch_id)
-        valid = batch.where(~bad).drop("revenue")
-        cols = ["store_id", "sku_id", "sale_date", "units_sold", "price", "promo_flag", "loaded_at"]
-        upsert(spark, table_path, valid.select(*cols), "sale_date",
-               lambda rows: cur.latest_per_key(rows, cur.SALES_KEY, "loaded_at", cols))
+        merge_sales_batch(spark, table_path, batch.where(~bad), store_buckets)
 
     return handle
 
 
 def merge_sales_stream(spark: SparkSession, stream: DataFrame, table_path: str, quarantine_path: str,
-                       checkpoint: str) -> DataFrame:
+                       checkpoint: str, store_buckets: int = 1) -> DataFrame:
     """Keep the curated sales table at ``table_path`` current from a raw sales stream.
 
-    The table is partitioned by sale_date, so a batch rewrites only the days its rows
-    fall on (late rows and corrections touch old days, never the whole table).
-    Returns the curated table with revenue recomputed.
+    The table is partitioned by sale_date (and optionally a store bucket), so a batch
+    rewrites only the partitions its rows fall on: late rows and corrections touch old
+    days, never the whole table. Returns the curated table with revenue recomputed.
     """
-    run_stream(stream, sales_batch_handler(spark, table_path, quarantine_path), checkpoint)
+    run_stream(stream, sales_batch_handler(spark, table_path, quarantine_path, store_buckets), checkpoint)
     return curated_sales_table(spark, table_path)
 
 

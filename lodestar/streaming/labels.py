@@ -21,8 +21,8 @@ from lodestar.operators.panel import SERIES, dense_panel
 from lodestar.session import cut_lineage
 from lodestar.sources import curated as cur
 from lodestar.sources.sinks import path_exists, replace_partitions
-from lodestar.streaming.feeds import curated_sales_table
-from lodestar.streaming.merge import run_stream, upsert
+from lodestar.streaming.feeds import curated_sales_table, merge_sales_batch
+from lodestar.streaming.merge import run_stream
 
 LABEL_COLUMNS = ["store_id", "sku_id", "sale_date", "units_sold", "baseline", "demand_next_7", "surge_flag"]
 BACK, AHEAD = 7, 28  # a sale on day d moves labels on d-7 .. d+28
@@ -38,19 +38,17 @@ def _labels(curated: DataFrame, span) -> DataFrame:
     return series.with_surge_labels(dense_panel(curated, span)).select(*LABEL_COLUMNS)
 
 
-def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str, quarantine_path: str):
-    cols = ["store_id", "sku_id", "sale_date", "units_sold", "price", "promo_flag", "loaded_at"]
-
+def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str, quarantine_path: str,
+                        store_buckets: int = 1):
     def handle(batch: DataFrame, batch_id: int) -> None:
         bad = cur.sales_is_bad(batch)
         batch.where(bad).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        valid = batch.where(~bad).select(*cols)
+        valid = batch.where(~bad)
         had_table = path_exists(spark, sales_path)
         old_span = _span(spark, sales_path) if had_table else None
         old_series = spark.read.parquet(sales_path).select(*SERIES).distinct() if had_table else None
         old_series = cut_lineage(old_series) if old_series is not None else None
-        if not upsert(spark, sales_path, valid, "sale_date",
-                      lambda rows: cur.latest_per_key(rows, cur.SALES_KEY, "loaded_at", cols)):
+        if not merge_sales_batch(spark, sales_path, valid, store_buckets):
             return
         curated = curated_sales_table(spark, sales_path)
         span = _span(spark, sales_path)
@@ -93,6 +91,6 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
 
 
 def incremental_surge_labels(spark: SparkSession, stream: DataFrame, sales_path: str, labels_path: str,
-                             quarantine_path: str, checkpoint: str) -> DataFrame:
-    run_stream(stream, label_batch_handler(spark, sales_path, labels_path, quarantine_path), checkpoint)
+                             quarantine_path: str, checkpoint: str, store_buckets: int = 1) -> DataFrame:
+    run_stream(stream, label_batch_handler(spark, sales_path, labels_path, quarantine_path, store_buckets), checkpoint)
     return spark.read.parquet(labels_path).select(*LABEL_COLUMNS)

@@ -11,32 +11,40 @@ from lodestar.session import cut_lineage
 from lodestar.sources.sinks import path_exists, replace_partitions
 
 
-def touched_partitions(updates: DataFrame, partition_col: str) -> list:
+def touched_partitions(updates: DataFrame, partition_cols: list[str]) -> list[tuple]:
     """Distinct partition values of a batch (bounded by the table's partition count)."""
-    return [r[0] for r in updates.select(partition_col).distinct().collect()]
+    return [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
 
 
-def upsert(spark: SparkSession, table_path: str, updates: DataFrame, partition_col: str,
+def upsert(spark: SparkSession, table_path: str, updates: DataFrame, partition_cols: str | list[str],
            combine: Callable[[DataFrame], DataFrame]) -> list:
     """Rewrite the partitions of ``table_path`` that ``updates`` touches with
     ``combine(current rows of those partitions ∪ updates)``.
 
     ``combine`` must be idempotent and order-free (e.g. latest version per key), which
     makes replays harmless. The merged rows are materialised before the overwrite, so
-    the write never reads the files it replaces. Returns the touched partition values.
+    the write never reads the files it replaces. Returns the touched partition values
+    (plain values for one partition column, tuples for several).
     """
-    parts = touched_partitions(updates, partition_col)
+    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+    parts = touched_partitions(updates, cols)
     if not parts:
-        return parts
+        return []
     if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path).where(F.col(partition_col).isin(parts))
+        current = spark.read.parquet(table_path)
+        for k, c in enumerate(cols):  # prunes to a superset of the touched partitions
+            current = current.where(F.col(c).isin(sorted({p[k] for p in parts})))
+        if len(cols) > 1:
+            touched = spark.createDataFrame(parts, updates.select(*cols).schema)
+            # one row per touched partition: bounded by the partitions of one batch
+            current = current.join(F.broadcast(touched), cols, "left_semi")
         merged = combine(current.select(*updates.columns).unionByName(updates)).select(*updates.columns)
         merged = cut_lineage(merged)
     else:
         merged = combine(updates).select(*updates.columns)
     # one task per touched partition, so each partition is rewritten as one file
-    replace_partitions(merged.repartition(partition_col), table_path, [partition_col])
-    return parts
+    replace_partitions(merged.repartition(*cols), table_path, cols)
+    return [p[0] for p in parts] if len(cols) == 1 else parts
 
 
 def run_stream(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyspark.sql.functions as F
+import pytest
 
 from lodestar.plans import retail
 from lodestar.sources.curated import curate_sales
@@ -29,7 +30,8 @@ def _rows(df, key):
     return sorted(tuple(r) for r in df.select(*key, *[c for c in df.columns if c not in key]).collect())
 
 
-def test_sales_stream_with_restart_equals_batch(spark, data_dir):
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_sales_stream_with_restart_equals_batch(spark, data_dir, buckets):
     base = os.path.join(data_dir, "odd")
     raw = read_raw(spark, base, "daily_sales")
     work = tempfile.mkdtemp(prefix="run-")
@@ -41,15 +43,15 @@ def test_sales_stream_with_restart_equals_batch(spark, data_dir):
     for p in staged[:3]:
         os.rename(p, os.path.join(landing, os.path.basename(p)))
     stream = lambda: feeds.feed_stream(spark, landing + "/*/*.parquet", "daily_sales", max_files_per_trigger=1)
-    feeds.merge_sales_stream(spark, stream(), table, quarantine, ck)
+    feeds.merge_sales_stream(spark, stream(), table, quarantine, ck, store_buckets=buckets)
     for p in staged[3:]:
         os.rename(p, os.path.join(landing, os.path.basename(p)))
-    got = feeds.merge_sales_stream(spark, stream(), table, quarantine, ck)
+    got = feeds.merge_sales_stream(spark, stream(), table, quarantine, ck, store_buckets=buckets)
     want, _ = curate_sales(raw)
     key = ["store_id", "sku_id", "sale_date"]
     assert _rows(got, key) == _rows(want, key)
     # replaying a batch changes nothing
-    handler = feeds.sales_batch_handler(spark, table, quarantine)
+    handler = feeds.sales_batch_handler(spark, table, quarantine, buckets)
     handler(spark.read.schema(raw.schema).parquet(os.path.join(landing, "part-004")), 99)
     assert _rows(feeds.curated_sales_table(spark, table), key) == _rows(want, key)
 
