@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,10 +54,14 @@ class EnrichmentRun:
 
 
 def topic_enrichment_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Select, generate, publish, write back, and print the run summary (to stderr, so
+    standard output stays free for the caller)."""
     run = EnrichmentRun(spark, base_dir)
     run.documents()
     run.new_sheet()
-    run.summary().show()
+    s = run.summary().first()  # one row
+    print(f"enrichment run: pending={s['pending']} completed={s['completed']} failed={s['failed']} "
+          f"skipped={s['skipped']}", file=sys.stderr)
     return run.outcomes.select("row_index", "status", "error", "doc_url")
 
 

@@ -157,3 +157,20 @@ def test_entity_graph_and_hops_match_brute_force(spark):
         frontier = {n for f in frontier for n in adj[f] if n not in dist}
         dist.update({n: h for n in frontier})
     assert hops == dist
+
+
+def test_model_threshold_is_least_cost(spark, sf001):
+    best = modelling.model_threshold_tuning(spark, sf001).first()
+    scored = modelling.surge_model_training(spark, sf001).select("probability", "surge_flag").collect()
+    import numpy as np
+
+    p = np.array([r["probability"] for r in scored])
+    y = np.array([r["surge_flag"] for r in scored])
+    pos, neg = np.sort(p[y == 1]), np.sort(p[y == 0])
+    costs = {}
+    for t in np.unique(p):
+        fn = np.searchsorted(pos, t, side="left")  # positives scored below t
+        fp = len(neg) - np.searchsorted(neg, t, side="left")  # negatives at or above t
+        costs[float(t)] = 10 * int(fn) + int(fp)
+    low = min(costs.values())
+    assert best["cost"] == low and best["threshold"] == max(t for t, c in costs.items() if c == low)
