@@ -172,15 +172,15 @@ def judge_calibration(posts: DataFrame, threshold: int = 3) -> DataFrame:
         F.count_if(~F.col("a") & F.col("h")).alias("human_only"),
     )
     n = F.col("n").cast("double")
-    agree = (F.col("both_pass") + F.col("both_fail")) / n
-    pa = (F.col("both_pass") + F.col("auto_only")) / n
-    ph = (F.col("both_pass") + F.col("human_only")) / n
+    agree = F.try_divide(F.col("both_pass") + F.col("both_fail"), n)
+    pa = F.try_divide(F.col("both_pass") + F.col("auto_only"), n)
+    ph = F.try_divide(F.col("both_pass") + F.col("human_only"), n)
     expected = pa * ph + (1 - pa) * (1 - ph)
     return c.select(
         F.col("n").cast("long"), F.col("both_pass").cast("long"), F.col("both_fail").cast("long"),
         F.col("auto_only").cast("long"), F.col("human_only").cast("long"),
         F.when(F.col("n") > 0, agree).alias("agreement"),
-        F.when((F.col("n") > 0) & (expected != 1), (agree - expected) / (1 - expected)).alias("kappa"),
+        F.when((F.col("n") > 0) & (expected != 1), F.try_divide(agree - expected, 1 - expected)).alias("kappa"),
     )
 
 
