@@ -10,6 +10,7 @@ SHEET = "row_index long, category string, topic string, updated_date string, blo
 
 
 def _sheet(spark):
+    # made-up sheet rows covering each outcome
     rows = [
         (2, "Marketing", "Spring launch", None, None),
         (3, "Technology", "Old post", "01/02/2025", "https://docs.example.org/d/x/edit"),
