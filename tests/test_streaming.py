@@ -68,3 +68,23 @@ def test_incremental_labels_equal_batch_labels(spark, data_dir):
     want = retail.surge_labels(spark, base)
     key = ["store_id", "sku_id", "sale_date"]
     assert _rows(got.select(*want.columns), key) == _rows(want, key)
+
+
+def test_conversation_counts_follow_late_turns(spark):
+    # made-up conversation turns; the second batch brings an earlier turn of conversation 1
+    schema = "conv_id long, turn_no int, ts timestamp, role string, text string, event string, csat int"
+    import datetime as dt
+
+    day = lambda d, h=9: dt.datetime(2025, 3, d, h, 0, 0)
+    first = [(1, 2, day(5), "bot", "hi", None, None), (1, 3, day(5, 10), "system", None, "booking_confirmed", None),
+             (2, 1, day(5), "patient", "help", None, None), (2, 2, day(5, 11), "system", None, "handoff", None)]
+    second = [(1, 1, day(4, 23), "patient", "book me", None, None), (2, 2, day(5, 11), "system", None, "handoff", None),
+              (3, 1, day(6), "patient", "hello", None, None)]
+    work = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(work, "landing")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(landing, "b0"))
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(os.path.join(landing, "b1"))
+    stream = feeds.feed_stream(spark, landing + "/*/*.parquet", "chat_turns", max_files_per_trigger=1)
+    got = feeds.merge_conversation_stream(spark, stream, *(os.path.join(work, x) for x in ("state", "daily", "ck")), buckets=2)
+    rows = {r["day"]: (r["conversations"], r["confirmed"], r["handoffs"]) for r in got.collect()}
+    assert rows == {dt.date(2025, 3, 4): (1, 1, 0), dt.date(2025, 3, 5): (1, 0, 1), dt.date(2025, 3, 6): (1, 0, 0)}
