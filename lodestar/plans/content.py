@@ -6,6 +6,7 @@ import datetime as dt
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.operators import content, enrichment
 from lodestar.session import run_dir
@@ -17,7 +18,12 @@ RUN_DATE = dt.date(2025, 7, 5)
 
 
 def load_topic_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_sheet_dates(read_raw(spark, base_dir, "topic_sheet"))
+    """The sheet with typed dates; rows whose date text does not parse have
+    ``date_valid`` false, and their count is reported on stderr."""
+    sheet = parse_sheet_dates(read_raw(spark, base_dir, "topic_sheet"))
+    bad = sheet.agg(F.count_if(~F.col("date_valid")).alias("n")).first()["n"]  # one row
+    print(f"topic sheet: {bad} rows with an unparseable updated_date", file=sys.stderr)
+    return sheet
 
 
 def pending_topics(spark: SparkSession, base_dir: str) -> DataFrame:
