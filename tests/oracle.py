@@ -41,7 +41,8 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
             df[c] = pd.to_datetime(col).astype(str).where(col.notna(), None)
         elif col.dtype == object and len(sample) and isinstance(sample.iloc[0], (list, np.ndarray)):
             df[c] = col.map(
-                lambda v: None if v is None else repr([round(x, 6) if isinstance(x, float) else x for x in list(v)])
+                lambda v: None if v is None else repr([round(float(x), 6) if isinstance(x, float) else
+                                                       (str(x) if not isinstance(x, (int, float)) else x) for x in list(v)])
             )
     return df
 
