@@ -19,25 +19,17 @@ def shared_dir(spark: SparkSession) -> str:
     A single-machine session (``local`` master) without one gets a fresh scratch
     folder; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
-        path = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
-def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/lodestar/{job}/{uuid.uuid4().hex}"
