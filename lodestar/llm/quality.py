@@ -129,11 +129,11 @@ class Measured:
 def plan_cascade(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Measured]:
     """``rules`` with their cost and rejected share on a sample, best rejection per cost first.
 
-    The sample is at most ``sample_rows`` rows from wherever Spark finds them first; it decides
-    nothing but the order. Each rule runs twice and the quicker run counts. On an empty table
+    The sample is at most ``sample_rows`` rows from wherever Spark finds them first, so no more than
+    a few partitions are read for it; it decides nothing but the order. Each rule runs twice and the quicker run counts. On an empty table
     the rules stay in the order given.
     """
-    sample = docs.limit(sample_rows).cache()
+    sample = docs.sparkSession.createDataFrame(docs.take(sample_rows), docs.schema).cache()
     try:
         rows = sample.count()
         if not rows:
