@@ -68,7 +68,7 @@ def memberships(words: Column, model: dict[str, tuple[float, list[float]]], shar
     (first_prior, first), *others = model.values()
 
     def odds(prior: float, weights: list[float]) -> Column:
-        ratio = F.lit([w - v for w, v in zip(weights, first)])
+        ratio = F.split(F.lit(",".join(f"{w - v:.6g}" for w, v in zip(weights, first))), ",").cast("array<double>")
         evidence = F.aggregate(words, F.lit(0.0), lambda total, b: total + F.get(ratio, b))
         return F.exp(F.least(F.lit(500.0), F.lit(prior - first_prior) + F.lit(sharpness) * evidence))
 
@@ -82,15 +82,22 @@ def memberships(words: Column, model: dict[str, tuple[float, list[float]]], shar
 
 
 def _rate(shares: Column, history: list[list[float]]) -> Column:
-    """Rate after the gradient steps in ``history``: each moves it and cuts it off at zero."""
+    """Rate after the steps in ``history``: one number per domain, and how far to carry on beyond."""
     if not history:
         return F.lit(1.0)
-    return F.aggregate(F.lit(history), F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - F.aggregate(
-        F.zip_with(shares, step, lambda p, g: p * g), F.lit(0.0), lambda a, x: a + x)))
 
+    def move(at: Column, step: Column) -> Column:
+        pull = F.aggregate(F.zip_with(shares, step, lambda p, g: F.coalesce(p, F.lit(0.0)) * g), F.lit(0.0), lambda a, x: a + x)
+        rate = F.greatest(F.lit(0.0), at["ahead"] - pull)
+        ahead = F.greatest(F.lit(0.0), rate + F.element_at(step, -1) * (rate - at["rate"]))
+        return F.struct(rate.alias("rate"), ahead.alias("ahead"))
 
-def fit_rates(groups: DataFrame, targets: list[float], steps: int = STEPS, tolerance: float = 1e-3) -> list[list[float]]:
-    """Gradient steps that bring the domains' expected totals to ``targets``.
+    start = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead"))
+    return F.aggregate(F.lit(history), start, move, lambda at: at["ahead"])
+
+
+def fit_rates(groups: DataFrame, targets: list[float], steps: int = STEPS, tolerance: float = 2e-3) -> list[list[float]]:
+    """Projected gradient steps with momentum that bring the domains' expected totals to ``targets``.
 
     ``groups`` has ``shares`` and their ``tokens``. Residuals are weighed by the domains' size, for which
     a step length of 1 is safe. Stops when every total is within ``tolerance`` of its target, or
@@ -102,9 +109,11 @@ def fit_rates(groups: DataFrame, targets: list[float], steps: int = STEPS, toler
 
     start = now = totals([])
     history: list[list[float]] = []
+    pace = 1.0
     while len(history) < steps and any(abs(x - t) > tolerance * max(t, 1.0) for x, t in zip(now, targets)):
-        history.append([(x - t) / s if s else 0.0 for x, t, s in zip(now, targets, start)])
-        now = totals(history)
+        following = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
+        history.append([(x - t) / s if s else 0.0 for x, t, s in zip(now, targets, start)] + [(pace - 1) / following])
+        pace, now = following, totals(history)
     return history
 
 
