@@ -16,14 +16,18 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def haversine_km(lat1, lon1, lat2, lon2) -> Column:
-    """Haversine distance in km on a sphere of radius 6371.0 km; inputs in degrees."""
-    p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
-    dphi = F.radians(_c(lat2) - _c(lat1))
-    dlmb = F.radians(_c(lon2) - _c(lon1))
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    # asin above 1 is NaN; rounding can push ``a`` a hair over 1 for antipodal points.
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+def unit_vector(lat, lon) -> Column:
+    """The point on the unit sphere, so that a join compares pairs without trigonometry per side."""
+    north, east = F.radians(_c(lat)), F.radians(_c(lon))
+    return F.struct(
+        (F.cos(north) * F.cos(east)).alias("x"), (F.cos(north) * F.sin(east)).alias("y"), F.sin(north).alias("z"))
+
+
+def arc_km(one: Column, other: Column) -> Column:
+    """Great-circle distance of two unit vectors, from the straight line between them."""
+    gap = [one[axis] - other[axis] for axis in "xyz"]
+    half = F.sqrt(sum((d * d for d in gap[1:]), gap[0] * gap[0])) / 2
+    return F.asin(F.least(half, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
 
 
 class RadiusGrid:
@@ -32,7 +36,7 @@ class RadiusGrid:
 
     A band is ``radius / km-per-degree`` high, so a partner is at most one band away.
     Within band ``b`` both points lie in bands ``b-1 .. b+1``; with ``c`` the smallest
-    cosine of latitude there, haversine gives ``sin(dlon/2) < sin(r/2) / c``, which bounds
+    cosine of latitude there, the distance formula gives ``sin(dlon/2) < sin(r/2) / c``, which bounds
     the longitude gap. Cells at least that wide make a partner at most one cell away
     (cells wrap at the date line). Near the poles a band has one cell.
     """

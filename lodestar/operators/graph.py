@@ -1,64 +1,52 @@
 """Entity co-mention graph over text chunks, and bounded multi-hop expansion.
 
-An entity is a content word: a token of at least ``min_len`` characters found in at
-least two chunks but in no more than ``max_share`` of them (ubiquitous words carry no
-relation). Two entities are linked when they are mentioned within ``window`` mentions
-of each other in a chunk; each chunk therefore adds edges linear in its mentions, and
-an edge's weight is the number of chunks that link the pair.
+An entity is a content word: a token of at least ``min_len`` characters found in at least two
+chunks. Two entities are linked when a chunk mentions both, and the link's weight is the number
+of such chunks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions import text as tx
+from lodestar.session import cut_lineage
 
 
-def entity_mentions(chunks: DataFrame, key_cols: list[str], text_col: str = "text", min_len: int = 4,
-                    max_share: float = 0.2) -> DataFrame:
-    """(chunk key..., pos, entity): entity mentions in order of appearance."""
-    toks = chunks.select(*key_cols, F.posexplode(tx.word_tokens(text_col)).alias("pos", "entity")).where(
+def entity_mentions(chunks: DataFrame, key_cols: list[str], text_col: str = "text", min_len: int = 4) -> DataFrame:
+    """(chunk key..., entity): each entity once per chunk."""
+    toks = chunks.select(*key_cols, F.explode(F.array_distinct(tx.word_tokens(text_col))).alias("entity")).where(
         F.length("entity") >= min_len
-    )
-    n_chunks = chunks.select(*key_cols).distinct().count()
-    df = toks.select(*key_cols, "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("_df"))
-    keep = df.where((F.col("_df") >= 2) & (F.col("_df") <= F.greatest(F.lit(2), F.lit(max_share * n_chunks))))
+    ).distinct()
+    keep = toks.groupBy("entity").count().where("count >= 2")
     return toks.join(keep.select("entity"), "entity", "left_semi")
 
 
-def entity_graph(mentions: DataFrame, key_cols: list[str], window: int = 3) -> DataFrame:
-    """Undirected edges src < dst with weight = chunks where they are mentioned within
-    ``window`` mentions of each other."""
-    w = Window.partitionBy(*key_cols).orderBy("pos")
-    seq = mentions.withColumn("_i", F.row_number().over(w))
-    a = seq.select(*key_cols, "_i", F.col("entity").alias("_a"))
-    b = seq.select(*key_cols, F.col("_i").alias("_j"), F.col("entity").alias("_b"))
-    # neighbours by offset 1..window: each is an equi-join on (chunk, index + offset)
-    pairs = None
-    for off in range(1, window + 1):
-        p = a.join(b.withColumn("_i", F.col("_j") - off), [*key_cols, "_i"]).select(*key_cols, "_a", "_b")
-        pairs = p if pairs is None else pairs.unionByName(p)
-    edges = pairs.where(F.col("_a") != F.col("_b")).select(
-        *key_cols, F.least("_a", "_b").alias("src"), F.greatest("_a", "_b").alias("dst")
-    ).distinct()
-    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+def entity_graph(mentions: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Undirected edges src < dst with weight = chunks that mention both.
+
+    A chunk's entities are gathered (a chunk is a short text) and paired within the row, so only
+    the pairs are shuffled, summed per task before.
+    """
+    chunks = mentions.groupBy(*key_cols).agg(F.sort_array(F.collect_set("entity")).alias("_entities"))
+    pairs = chunks.select("_entities", F.posexplode("_entities").alias("_at", "src")).select(
+        "src", F.explode(F.slice("_entities", F.col("_at") + 2, F.size("_entities"))).alias("dst"))
+    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def multi_hop(edges: DataFrame, seeds: DataFrame, max_hops: int = 2, seed_key: str = "question_id",
-              min_weight: int = 1) -> DataFrame:
-    """(seed_key, entity, hops): entities within ``max_hops`` of a seed's entities,
-    following edges of at least ``min_weight`` shared chunks.
+def multi_hop(edges: DataFrame, seeds: DataFrame, max_hops: int = 2, seed_key: str = "question_id") -> DataFrame:
+    """(seed_key, entity, hops): entities within ``max_hops`` of a seed's entities.
 
     Breadth-first: each hop joins the frontier to the edges and drops what the seed has
     already reached (anti-join), so every entity is reported at its shortest distance.
     """
-    edges = edges.where(F.col("weight") >= min_weight)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    reached = seeds.select(seed_key, "entity").distinct().withColumn("hops", F.lit(0))
+    both = cut_lineage(both)
+    reached = cut_lineage(seeds.select(seed_key, "entity").distinct().withColumn("hops", F.lit(0)))
     frontier = reached
     for hop in range(1, max_hops + 1):
-        nxt = (
+        nxt = cut_lineage(
             frontier.join(both, frontier["entity"] == both["src"])
             .select(seed_key, F.col("dst").alias("entity"))
             .distinct()

@@ -64,7 +64,7 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
         F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"),
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-               F.col("_u") / (F.col("n_pos") * F.col("n_neg"))).alias("roc_auc"),
+               F.col("_u") / F.col("n_pos") / F.col("n_neg")).alias("roc_auc"),
     )
 
 
@@ -72,7 +72,7 @@ def average_precision(scored: DataFrame, score: str = "score", label: str = "lab
     """One row: n_pos, step-wise average precision (tied rows share one step)."""
     steps = score_steps(scored, score, label)
     agg = steps.agg(
-        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"),
+        F.sum(F.col("pos") * (F.col("tp") / (F.col("tp") + F.col("fp")))).alias("_s"),
         F.max("n_pos").alias("n_pos"),
     )
     return agg.select(
@@ -96,14 +96,11 @@ def tune_threshold(scored: DataFrame, miss_cost: float = 10.0, overstock_cost: f
     )
 
 
-def _safe_div(a, b):
-    return F.when(b != 0, a / b).otherwise(F.lit(0.0))
-
-
-def classification_report(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def classification_report(pred: DataFrame, label: str = "label", prediction: str = "prediction",
+                          undefined: float | None = 0.0) -> DataFrame:
     """Per-class precision, recall, F1 and support, then accuracy, macro and weighted means.
 
-    A zero divisor gives 0.0. Rows: '0', '1', 'accuracy', 'macro avg', 'weighted avg'.
+    A zero divisor gives ``undefined``. Rows: '0', '1', 'accuracy', 'macro avg', 'weighted avg'.
     """
     c = pred.agg(
         F.count_if((F.col(label) == 1) & (F.col(prediction) == 1)).alias("tp"),
@@ -113,12 +110,16 @@ def classification_report(pred: DataFrame, label: str = "label", prediction: str
     )
     tp, fp, fn, tn = (F.col(x).cast("double") for x in ("tp", "fp", "fn", "tn"))
     n = tp + fp + fn + tn
-    p1, r1 = _safe_div(tp, tp + fp), _safe_div(tp, tp + fn)
-    p0, r0 = _safe_div(tn, tn + fn), _safe_div(tn, tn + fp)
-    f1 = _safe_div(2 * p1 * r1, p1 + r1)
-    f0 = _safe_div(2 * p0 * r0, p0 + r0)
+
+    def div(a, b):
+        return F.when(b != 0, a / b).otherwise(F.lit(undefined).cast("double"))
+
+    p1, r1 = div(tp, tp + fp), div(tp, tp + fn)
+    p0, r0 = div(tn, tn + fn), div(tn, tn + fp)
+    f1 = div(2 * p1 * r1, p1 + r1)
+    f0 = div(2 * p0 * r0, p0 + r0)
     s1, s0 = tp + fn, tn + fp
-    acc = _safe_div(tp + tn, n)
+    acc = div(tp + tn, n)
 
     def row(name, p, r, f, s):
         return F.struct(F.lit(name).alias("label"), p.alias("precision"), r.alias("recall"),
@@ -129,8 +130,8 @@ def classification_report(pred: DataFrame, label: str = "label", prediction: str
         row("1", p1, r1, f1, s1),
         row("accuracy", acc, acc, acc, n),
         row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n),
-        row("weighted avg", _safe_div(p0 * s0 + p1 * s1, n), _safe_div(r0 * s0 + r1 * s1, n),
-            _safe_div(f0 * s0 + f1 * s1, n), n),
+        row("weighted avg", div(p0 * s0 + p1 * s1, n), div(r0 * s0 + r1 * s1, n),
+            div(f0 * s0 + f1 * s1, n), n),
     )
     return c.select(F.inline(rows))
 

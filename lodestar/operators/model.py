@@ -25,13 +25,8 @@ def prepare(frame: DataFrame, numeric: list[str], label: str = "surge_flag") ->
 
 def surge_pipeline(numeric: list[str], categorical: list[str], max_iter: int = 300, step_size: float = 0.05,
                    max_depth: int = 6, seed: int = 42, max_bins: int = 32,
-                   weight_col: str | None = "weight", validation_col: str | None = None,
-                   validation_tol: float = 1e-3) -> Pipeline:
-    """String indexers (categories kept as native categorical splits) and boosted trees.
-
-    With ``validation_col``, rows flagged true are held out and boosting stops once the
-    validation loss stops improving by ``validation_tol`` (relative).
-    """
+                   weight_col: str | None = "weight") -> Pipeline:
+    """String indexers (categories kept as native categorical splits) and boosted trees."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in categorical
@@ -45,8 +40,6 @@ def surge_pipeline(numeric: list[str], categorical: list[str], max_iter: int = 3
     )
     if weight_col:
         gbt.setWeightCol(weight_col)
-    if validation_col:
-        gbt.setParams(validationIndicatorCol=validation_col, validationTol=validation_tol)
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 

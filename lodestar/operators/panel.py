@@ -50,9 +50,9 @@ def cluster_by_series(raw: DataFrame) -> DataFrame:
 
 def expand_days(series: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """One row per series and day of [start, end]; ``position`` counts days from start."""
-    days = F.sequence(F.lit(start), F.lit(end))
+    days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))  # both null for an empty feed
     return series.select("*", F.explode(days).alias("sale_date")).withColumn(
-        "position", F.datediff(F.col("sale_date"), F.lit(start)).cast("int")
+        "position", F.datediff(F.col("sale_date"), F.lit(start).cast("date")).cast("int")
     )
 
 

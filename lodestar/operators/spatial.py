@@ -2,7 +2,7 @@
 
 Each left row gets its one grid cell; each right row is copied to the at most nine
 cells within reach; an equi-join on the cell then meets every pair that could be
-within the radius, and the exact haversine test keeps the true ones.
+within the radius, and the exact distance test keeps the true ones.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.functions.geo import RadiusGrid, haversine_km
+from lodestar.functions.geo import RadiusGrid, arc_km, unit_vector
 
 
 def pairs_within(
@@ -21,7 +21,7 @@ def pairs_within(
     right_latlon: tuple[str, str] = ("event_lat", "event_lon"),
     distance_col: str = "distance_km",
 ) -> DataFrame:
-    """All (left, right) row pairs with haversine distance strictly below ``radius_km``.
+    """All (left, right) row pairs with great-circle distance strictly below ``radius_km``.
 
     Rows with a null coordinate never pair. Output carries all columns of both sides
     plus ``distance_col``.
@@ -35,11 +35,13 @@ def pairs_within(
         .withColumn("_band", grid.band(llat))
         .withColumn("_n", grid.cells_in_band(F.col("_band")))
         .withColumn("_cell", grid.cell(llon, F.col("_band"), F.col("_n")))
+        .withColumn("_from", unit_vector(llat, llon))
         .drop("_n")
     )
     b0 = grid.band(rlat)
     rk = (
         right.where(F.col(rlat).isNotNull() & F.col(rlon).isNotNull())
+        .withColumn("_to", unit_vector(rlat, rlon))
         .withColumn("_band", F.explode(F.array(b0 - 1, b0, b0 + 1)))
         .where((F.col("_band") >= 0) & (F.col("_band") < F.lit(grid.n_bands)))
         .withColumn("_n", grid.cells_in_band(F.col("_band")))
@@ -52,5 +54,4 @@ def pairs_within(
         .drop("_n", "_c")
     )
     joined = lk.join(rk, ["_band", "_cell"]).drop("_band", "_cell")
-    dist = haversine_km(F.col(llat), F.col(llon), F.col(rlat), F.col(rlon))
-    return joined.withColumn(distance_col, dist).where(F.col(distance_col) < F.lit(float(radius_km)))
+    return joined.withColumn(distance_col, arc_km(F.col("_from"), F.col("_to"))).drop("_from", "_to").where(F.col(distance_col) < F.lit(float(radius_km)))

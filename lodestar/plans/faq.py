@@ -68,9 +68,8 @@ def entity_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.entity_graph(graph.entity_mentions(_chunks(spark, base_dir), keys), keys)
 
 
-def multi_hop(spark: SparkSession, base_dir: str, max_hops: int = 2, min_weight: int = 2) -> DataFrame:
-    """Entities reachable from each test question's entities within ``max_hops`` along
-    links seen in at least ``min_weight`` chunks."""
+def multi_hop(spark: SparkSession, base_dir: str, max_hops: int = 2) -> DataFrame:
+    """Entities reachable from each test question's entities within ``max_hops`` links."""
     keys = ["faq_id", "pair_no"]
     chunks = _chunks(spark, base_dir)
     mentions = graph.entity_mentions(chunks, keys)
@@ -80,4 +79,4 @@ def multi_hop(spark: SparkSession, base_dir: str, max_hops: int = 2, min_weight:
     seeds = q.select("question_id", F.explode(retrieval.tx.word_tokens("question")).alias("entity")).join(
         vocab, "entity", "left_semi"
     )
-    return graph.multi_hop(edges, seeds, max_hops, min_weight=min_weight)
+    return graph.multi_hop(edges, seeds, max_hops)

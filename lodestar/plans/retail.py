@@ -13,12 +13,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions.dates import DAY_MICROS, utc_date
 from lodestar.operators import hazards, series
 from lodestar.operators.panel import SERIES, cluster_by_series, date_span, expand_days, lookup, series_day_maps
-from lodestar.session import run_dir
+from lodestar.session import job_dir, run_dir
 from lodestar.sources import curated as cur
 from lodestar.sources.sinks import write_snapshot
 from lodestar.sources.tables import read_raw
+from lodestar.streaming.feeds import curated_sales_table, merge_sales_batch
 
 NUMERIC_FEATURES = [
     "dow", "units_lag1", "units_lag7", "roll7_mean", "roll7_std", "trend", "promo_flag", "price",
@@ -78,7 +80,7 @@ class RetailInputs:
         valid = self.raw("daily_sales").where(~cur.sales_is_bad(self.raw("daily_sales")))
         stores = valid.select("store_id").distinct()
         start, end = self.span
-        return stores.select("store_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("sale_date"))
+        return stores.select("store_id", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("sale_date"))
 
     def stores_with_location(self) -> DataFrame:
         return self.stores.select("store_id", "store_lat", "store_lon")
@@ -135,11 +137,15 @@ def panel_frame(inp: RetailInputs, *, sales_values=(), stock: bool = False, haza
 
 # ====================================================================== curated loads
 def load_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curated sales table (latest valid row per key) written with its quarantine."""
-    curated, quarantine = cur.curate_sales(read_raw(spark, base_dir, "daily_sales"))
-    out = run_dir(spark, "load_daily_sales")
-    write_snapshot(quarantine, out + "/quarantine")
-    return write_snapshot(curated, out + "/daily_sales")
+    """Upsert the sales feed into the lasting curated table (latest valid row per key).
+
+    Loading the same or newer files again, also after a stop, leaves the same table.
+    """
+    raw = read_raw(spark, base_dir, "daily_sales")
+    bad, out = cur.sales_is_bad(raw), job_dir(spark, "load_daily_sales", base_dir)
+    write_snapshot(raw.where(bad), out + "/quarantine")
+    merge_sales_batch(spark, out + "/daily_sales", raw.where(~bad))
+    return curated_sales_table(spark, out + "/daily_sales")
 
 
 def load_stock_levels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,8 +181,8 @@ def sales_feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     copies = raw.repartition(*cur.SALES_KEY).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     first = F.min("loaded_at").over(Window.partitionBy(*cur.SALES_KEY))
     rows = copies.withColumn("_first", first)
-    late = F.expr("loaded_at > timestamp(sale_date) + INTERVAL 2 DAYS")
-    return rows.groupBy(F.to_date("loaded_at").alias("arrival_day")).agg(
+    late = F.unix_micros("loaded_at") > (F.unix_date("sale_date").cast("long") + 2) * DAY_MICROS
+    return rows.groupBy(utc_date("loaded_at").alias("arrival_day")).agg(
         F.sum("_n").cast("long").alias("rows"),
         F.sum(F.col("_n") - 1).cast("long").alias("repeats"),
         F.count_if(F.col("loaded_at") > F.col("_first")).cast("long").alias("corrections"),
@@ -197,6 +203,25 @@ def surge_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.select("store_id", "sku_id", "sale_date", "units_sold", "baseline", "demand_next_7", "surge_flag")
 
 
+def surge_alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scoring day, how the stored alerts turned out once the following week was known.
+
+    Of a series scored twice for a day the latest run counts. ``precision`` and ``recall`` are null
+    where nothing could be hit; alerts without a known outcome count as neither.
+    """
+    log = read_raw(spark, base_dir, "surge_alert_log").groupBy(*SERIES, "sale_date").agg(
+        F.max(F.struct("scored_at", "alert")).alias("last")).select(*SERIES, "sale_date", F.col("last.alert").alias("alert"))
+    known = surge_labels(spark, base_dir).select(*SERIES, "sale_date", "surge_flag").where("surge_flag is not null")
+    alert, surge = F.col("alert"), F.col("surge_flag")
+    days = log.join(known, [*SERIES, "sale_date"], "left").groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("scored"), F.count_if(alert).alias("alerts"),
+        F.count_if(alert & (surge == 1)).alias("hits"), F.count_if(alert & (surge == 0)).alias("false_alarms"),
+        F.count_if(~alert & (surge == 1)).alias("missed"))
+    hits = F.col("hits")
+    return days.withColumns({
+        "precision": F.try_divide(hits, hits + F.col("false_alarms")), "recall": F.try_divide(hits, hits + F.col("missed"))})
+
+
 def surge_labels_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
     p = series.with_surge_labels_as_coded(panel_frame(RetailInputs(spark, base_dir)))
     return p.select("store_id", "sku_id", "sale_date", "baseline", "demand_coded", "surge_flag")

@@ -41,6 +41,9 @@ HAZARD_ALERTS = _struct(
     ("event_end_date", DT), ("alert_time", DT), ("event_lat", D), ("event_lon", D),
     ("severity", L), ("description", S),
 )
+SURGE_ALERT_LOG = _struct(
+    ("store_id", L), ("sku_id", L), ("sale_date", DT), ("probability", D), ("alert", B), ("scored_at", TS),
+)
 TOPIC_SHEET = _struct(
     ("row_index", L), ("category", S), ("topic", S), ("updated_date", S), ("blog_link", S),
 )
@@ -76,6 +79,7 @@ RAW = {
     "daily_sales": DAILY_SALES,
     "stock_levels": STOCK_LEVELS,
     "hazard_alerts": HAZARD_ALERTS,
+    "surge_alert_log": SURGE_ALERT_LOG,
     "topic_sheet": TOPIC_SHEET,
     "draft_posts": DRAFT_POSTS,
     "faq_entries": FAQ_ENTRIES,

@@ -7,6 +7,7 @@ executor; a machine-local folder would break as soon as an executor is lost.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -35,6 +36,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/lodestar/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of ``job`` for the tables in ``source``: a later run finds its tables and
+    checkpoints there and carries on."""
+    return f"{shared_dir(spark)}/lodestar/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and scan it back.
 

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar import schemas
+from lodestar.functions.dates import utc_date
 from lodestar.operators import assistant
 from lodestar.sources import curated as cur
 from lodestar.sources.sinks import replace_partitions
 from lodestar.streaming.merge import run_stream, upsert
 
 
-def feed_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
+def feed_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table's landing folder as a file stream (optionally only files matching a glob)."""
+    """A raw table's landing folder as a file stream."""
     r = spark.readStream.schema(schemas.RAW[table])
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(folder)
@@ -122,7 +121,7 @@ def merge_conversation_stream(spark: SparkSession, stream: DataFrame, state_path
         parts = upsert(spark, state_path, convs, "_bucket", combine)
         if parts:
             state = spark.read.parquet(state_path).where(F.col("_bucket").isin(parts))
-            per_bucket = state.groupBy("_bucket", F.to_date("started_at").alias("day")).agg(
+            per_bucket = state.groupBy("_bucket", utc_date("started_at").alias("day")).agg(
                     F.count(F.lit(1)).alias("conversations"),
                     F.sum("confirmed").cast("long").alias("confirmed"),
                     F.sum("handoff").cast("long").alias("handoffs"),

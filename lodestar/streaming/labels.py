@@ -44,20 +44,20 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
         bad = cur.sales_is_bad(batch)
         batch.where(bad).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         valid = batch.where(~bad)
-        had_table = path_exists(spark, sales_path)
-        old_span = _span(spark, sales_path) if had_table else None
-        old_series = spark.read.parquet(sales_path).select(*SERIES).distinct() if had_table else None
-        old_series = cut_lineage(old_series) if old_series is not None else None
+        # What the labels were built for, not what the sales table holds: after a stop between
+        # the two writes the replayed batch still sees the new days and series.
+        had_labels = path_exists(spark, labels_path)
+        old_span = _span(spark, labels_path) if had_labels else None
         if not merge_sales_batch(spark, sales_path, valid, store_buckets):
             return
         curated = curated_sales_table(spark, sales_path)
         span = _span(spark, sales_path)
         changed = valid.select(*SERIES, "sale_date").distinct()
         new_series = changed.select(*SERIES).distinct()
-        if old_series is not None:
-            new_series = new_series.join(old_series, SERIES, "left_anti")
-        if (not had_table or not path_exists(spark, labels_path) or span[0] != old_span[0]
-                or new_series.limit(1).count() > 0):
+        if had_labels:  # every labelled series has a row on the last day
+            known = spark.read.parquet(labels_path).where(F.col("sale_date") == F.lit(old_span[1])).select(*SERIES)
+            new_series = new_series.join(known, SERIES, "left_anti")
+        if not had_labels or span[0] != old_span[0] or not new_series.isEmpty():
             # the whole panel changes shape: rebuild every label
             _labels(curated, span).write.mode("overwrite").partitionBy("sale_date").parquet(labels_path)
             return
@@ -75,7 +75,11 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
         ctx = curated.join(windows, SERIES).where(
             F.col("sale_date").between(F.date_sub("lo", CONTEXT), F.date_add("hi", CONTEXT))
         ).select(*cur.SALES_COLUMNS)
-        fresh = _labels(ctx, span).join(windows, SERIES).where(F.col("sale_date").between(F.col("lo"), F.col("hi")))
+        # a series that sold nothing around its window still has labels there: it enters with a day without sales
+        silent = windows.join(ctx.select(*SERIES).distinct(), SERIES, "left_anti").select(
+            *[F.col(c) if c in SERIES else F.greatest("lo", F.lit(span[0])).alias(c) if c == "sale_date"
+              else F.lit(0 if c == "units_sold" else None).cast(ctx.schema[c].dataType).alias(c) for c in cur.SALES_COLUMNS])
+        fresh = _labels(ctx.unionByName(silent), span).join(windows, SERIES).where(F.col("sale_date").between(F.col("lo"), F.col("hi")))
         fresh = fresh.select(*LABEL_COLUMNS)
         # The recomputed frame covers only dates near the windows, but its panel spans
         # the whole table; rows outside a series' window are dropped above.

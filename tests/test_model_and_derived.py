@@ -130,24 +130,24 @@ def test_entity_graph_and_hops_match_brute_force(spark):
     }
     chunks = spark.createDataFrame([(a, b, t) for (a, b), t in texts.items()], "faq_id long, pair_no int, text string")
     keys = ["faq_id", "pair_no"]
-    mentions = graph.entity_mentions(chunks, keys, min_len=4, max_share=0.5)
-    edges = {(r["src"], r["dst"]): r["weight"] for r in graph.entity_graph(mentions, keys, window=2).collect()}
+    mentions = graph.entity_mentions(chunks, keys, min_len=4)
+    edges = {(r["src"], r["dst"]): r["weight"] for r in graph.entity_graph(mentions, keys).collect()}
     toks = {k: [w for w in t.split() if len(w) >= 4] for k, t in texts.items()}
     df = defaultdict(int)
     for ws in toks.values():
         for w in set(ws):
             df[w] += 1
-    keep = {w for w, n in df.items() if 2 <= n <= max(2, 0.5 * len(texts))}
+    keep = {w for w, n in df.items() if n >= 2}
     want = defaultdict(int)
     for ws in toks.values():
         seq = [w for w in ws if w in keep]
-        pairs = {tuple(sorted((seq[i], seq[j]))) for i in range(len(seq)) for j in range(i + 1, min(len(seq), i + 3))
+        pairs = {tuple(sorted((seq[i], seq[j]))) for i in range(len(seq)) for j in range(i + 1, len(seq))
                  if seq[i] != seq[j]}
         for p in pairs:
             want[p] += 1
     assert edges == dict(want)
     seeds = spark.createDataFrame([(7, "alpha")], "question_id long, entity string")
-    hops = {r["entity"]: r["hops"] for r in graph.multi_hop(graph.entity_graph(mentions, keys, window=2), seeds, 2).collect()}
+    hops = {r["entity"]: r["hops"] for r in graph.multi_hop(graph.entity_graph(mentions, keys), seeds, 2).collect()}
     adj = defaultdict(set)
     for a, b in want:
         adj[a].add(b)

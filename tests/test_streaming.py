@@ -6,9 +6,10 @@ import tempfile
 import pyspark.sql.functions as F
 import pytest
 
-from lodestar.plans import retail
+from lodestar.plans import retail, streams
 from lodestar.sources.curated import curate_sales
 from lodestar.sources.tables import read_raw
+from tests.oracle import assert_same, duck, sql_for
 from lodestar.streaming import feeds, labels
 
 
@@ -88,3 +89,45 @@ def test_conversation_counts_follow_late_turns(spark):
     got = feeds.merge_conversation_stream(spark, stream, *(os.path.join(work, x) for x in ("state", "daily", "ck")), buckets=2)
     rows = {r["day"]: (r["conversations"], r["confirmed"], r["handoffs"]) for r in got.collect()}
     assert rows == {dt.date(2025, 3, 4): (1, 1, 0), dt.date(2025, 3, 5): (1, 0, 1), dt.date(2025, 3, 6): (1, 0, 0)}
+
+
+def test_labels_survive_a_silent_series_new_days_and_a_stop_between_writes(spark):
+    """Made-up sales: series 2 stops selling long before the new day, series 3 is new."""
+    import datetime as dt
+
+    from lodestar import schemas
+
+    def sale(sku, day, units):
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+        return (1, sku, at.date(), units, 1.0, False, float(units), at)
+
+    first = [sale(1, d, 2 + d % 5) for d in range(100)] + [sale(2, d, 3) for d in range(20)]
+    later = [sale(1, 101, 50), sale(1, 40, 9), sale(3, 101, 1)]
+    for second in (later[:2], later):
+        base = tempfile.mkdtemp(prefix="run-")
+        frames = [spark.createDataFrame(x, schemas.RAW["daily_sales"]) for x in (first, second)]
+        frames[0].unionByName(frames[1]).write.parquet(base + "/daily_sales.parquet")
+        sales, out = base + "/sales", base + "/labels"
+        handle = labels.label_batch_handler(spark, sales, out, base + "/quarantine")
+        handle(frames[0], 0)
+        feeds.merge_sales_batch(spark, sales, frames[1])  # written, then stopped before the labels
+        handle(frames[1], 1)
+        want = retail.surge_labels(spark, base)
+        key = ["store_id", "sku_id", "sale_date"]
+        assert _rows(spark.read.parquet(out).select(*want.columns), key) == _rows(want, key)
+
+
+def test_stream_job_reads_folders_and_carries_on(spark, data_dir):
+    base = tempfile.mkdtemp(prefix="run-")
+    raw = read_raw(spark, os.path.join(data_dir, "odd"), "chat_turns")
+    early, late = raw.where("conv_id % 2 = 0"), raw.where("conv_id % 2 = 1")
+    early.repartition(2).write.parquet(base + "/chat_turns.parquet")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        before = streams.daily_conversation_stream(spark, base).agg({"conversations": "sum"}).first()[0]
+        late.write.mode("append").parquet(base + "/chat_turns.parquet")
+        got = streams.daily_conversation_stream(spark, base).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert 0 < before < got.conversations.sum()
+    assert_same(got, duck(os.path.join(data_dir, "odd"), sql_for("daily_conversation_stream")), ["day"])
