@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.sources.sinks import path_exists
+
 # Ship this module's functions to Python workers by value, so workers need not have
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +31,7 @@ PROMPT_MIDDLE = ". Topic: "
 PROMPT_SUFFIX = ". Include a title, intro, 3-4 sections, conclusion."
 DOC_BASE_URL = "https://docs.example.org/d/"
 OUTCOME_SCHEMA = "row_index long, status string, error string, doc_url string, draft string"
+CALL_TASKS = 64  # services are called one row after another within a task
 
 Generator = Callable[[dict], str]
 Publisher = Callable[[dict, str], str]
@@ -94,6 +97,33 @@ def enrich_rows(pending: DataFrame, generator: Generator = default_generator,
     return pending.mapInPandas(_run_rows(generator, publisher), OUTCOME_SCHEMA)
 
 
+def resume_outcomes(pending: DataFrame, path: str, generator: Generator = default_generator,
+                    publisher: Publisher = default_publisher, retry_failed: bool = False, tasks: int = CALL_TASKS) -> DataFrame:
+    """Outcomes of ``pending`` from the table at ``path``, which first gets those it lacks.
+
+    A row is generated and published once, spread over ``tasks``; again only if its topic or category
+    has changed, or if it failed and ``retry_failed`` is set. The latest attempt counts.
+    """
+    spark, fields = pending.sparkSession, [c.split()[0] for c in OUTCOME_SCHEMA.split(", ")]
+    wanted = pending.withColumn("text_key", F.sha2(F.to_json(F.struct("category", "topic")), 256))
+    key = ["row_index", "text_key"]
+
+    def stored() -> DataFrame:
+        tries = spark.read.schema(f"{OUTCOME_SCHEMA}, text_key string, attempt int").parquet(path)
+        last = tries.groupBy(*key).agg(F.max_by(F.struct(*fields[1:], "attempt"), "attempt").alias("last"))
+        return last.select(*key, "last.*").join(wanted.select(*key), key, "left_semi")
+
+    todo, attempt = wanted, 1
+    if path_exists(spark, path):
+        past = stored()
+        attempt += past.agg(F.max("attempt")).first()[0] or 0
+        todo = wanted.join(past.where("status <> 'failed'") if retry_failed else past, key, "left_anti")
+    if attempt == 1 or not todo.isEmpty():
+        outcomes = enrich_rows(todo.select("row_index", "category", "topic").repartition(tasks), generator, publisher)
+        outcomes.join(todo.select(*key), "row_index").withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(path)
+    return stored().select(*fields)
+
+
 def published_documents(pending: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The document table: one document per completed row, titled by its topic."""
     done = outcomes.where(F.col("status") == "completed")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import content, enrichment
-from lodestar.session import run_dir
+from lodestar.session import job_dir, run_dir
 from lodestar.sources.curated import parse_sheet_dates
 from lodestar.sources.sinks import write_snapshot
 from lodestar.sources.tables import read_raw
@@ -35,18 +35,17 @@ def render_prompt(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 class EnrichmentRun:
-    """One enrichment run over a sheet: outcomes are written once and everything after
-    (documents, write-back, summary) reads them from storage."""
+    """An enrichment run over a sheet. Outcomes are stored per sheet, generator and publisher;
+    documents, write-back and summary, also those of later runs, read them from there."""
 
     def __init__(self, spark: SparkSession, base_dir: str, generator=enrichment.default_generator,
-                 publisher=enrichment.default_publisher, run_date: dt.date = RUN_DATE, out_dir: str | None = None):
-        self.spark, self.run_date = spark, run_date
-        self.out = out_dir or run_dir(spark, "topic_enrichment")
+                 publisher=enrichment.default_publisher, run_date: dt.date = RUN_DATE, retry_failed: bool = False):
+        self.run_date, self.out = run_date, run_dir(spark, "topic_enrichment")
         self.sheet = read_raw(spark, base_dir, "topic_sheet")
         self.pending = enrichment.pending_rows(self.sheet)
-        self.outcomes = write_snapshot(
-            enrichment.enrich_rows(self.pending, generator, publisher), self.out + "/outcomes"
-        )
+        services = "|".join(f"{f.__module__}.{f.__qualname__}" for f in (generator, publisher))
+        path = job_dir(spark, "topic_outcomes", f"{base_dir.rstrip('/')}|{services}")
+        self.outcomes = enrichment.resume_outcomes(self.pending, path, generator, publisher, retry_failed)
 
     def documents(self) -> DataFrame:
         return write_snapshot(enrichment.published_documents(self.pending, self.outcomes), self.out + "/documents")
@@ -62,7 +61,7 @@ class EnrichmentRun:
 def topic_enrichment_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Select, generate, publish, write back, and print the run summary (to stderr, so
     standard output stays free for the caller)."""
-    run = EnrichmentRun(spark, base_dir)
+    run = EnrichmentRun(spark, base_dir, retry_failed=True)
     run.documents()
     run.new_sheet()
     s = run.summary().first()  # one row

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lodestar.operators import enrichment
+from lodestar.plans import content
 
 SHEET = "row_index long, category string, topic string, updated_date string, blog_link string"
 
@@ -64,3 +65,27 @@ def test_write_back_and_second_run(spark):
     assert enrichment.default_publisher(row, "x") == enrichment.default_publisher(row, "y")
     docs = enrichment.published_documents(enrichment.pending_rows(sheet), outcomes)
     assert docs.where(F.col("row_index") == 2).first()["title"] == "Spring launch"
+
+
+def counting_generator(row):
+    with open(row["category"], "a") as calls:  # the made-up rows carry the path of a tally in their category
+        calls.write(f"{row['topic']}\n")
+    if row["topic"] == "breaks":
+        raise RuntimeError("model unavailable")
+    return row["topic"]
+
+
+def test_rows_are_generated_once_across_jobs(spark, tmp_path):
+    tally = tmp_path / "calls"
+    rows = [(i, str(tally), topic, None, None) for i, topic in enumerate(["one", "two", "breaks"])]
+    base = str(tmp_path / "tables")
+    spark.createDataFrame(rows, SHEET).write.parquet(base + "/topic_sheet.parquet")
+    run = lambda **options: content.EnrichmentRun(spark, base, generator=counting_generator, **options)
+    assert run().documents().count() == 2
+    assert run().new_sheet().where("blog_link is not null").count() == 2
+    assert run().summary().first()["failed"] == 1
+    assert sorted(tally.read_text().split()) == ["breaks", "one", "two"]
+    assert run(retry_failed=True).outcomes.count() == 3  # only the failed row is tried again
+    assert sorted(tally.read_text().split()) == ["breaks", "breaks", "one", "two"]
+    spark.createDataFrame([(0, str(tally), "changed", None, None)], SHEET).write.mode("overwrite").parquet(base + "/topic_sheet.parquet")
+    assert [r["draft"] for r in run().outcomes.collect()] == ["changed"]
