@@ -84,9 +84,13 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.8, shingle: int = 5)
     Exact, by prefix filtering: with shingles of each post ordered by a global order
     (rarest first), two sets with Jaccard >= t must share one of the first
     ``n - ceil(t n) + 1`` shingles of each. Candidate pairs come from an equi-join on
-    those prefix shingles only; their exact Jaccard is then counted by joining shingles.
+    those prefix shingles only; their exact Jaccard is then counted by joining shingles. Of posts
+    with the same body only the first is compared; its pairs hold for the others.
     """
-    toks = posts.select("post_id", tx.space_tokens("body").alias("_tok"))
+    copies = posts.select("post_id", F.sha2("body", 256).alias("_body"))
+    firsts = copies.groupBy("_body").agg(F.min("post_id").alias("first"))
+    copies = cut_lineage(copies.join(firsts, "_body").select("first", "post_id"))
+    toks = posts.join(firsts.select(F.col("first").alias("post_id")), "post_id", "left_semi").select("post_id", tx.space_tokens("body").alias("_tok"))
     # the shingle table feeds five joins below: write it once
     sh = cut_lineage(
         toks.select("post_id", F.explode(F.array_distinct(tx.safe_ngrams(F.col("_tok"), shingle))).alias("_s"))
@@ -116,7 +120,13 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.8, shingle: int = 5)
         F.count(F.lit(1)).alias("_i")
     )
     jac = F.col("_i") / (F.col("n_a") + F.col("n_b") - F.col("_i"))
-    return shared.select("post_a", "post_b", jac.alias("jaccard")).where(F.col("jaccard") >= F.lit(threshold) - 1e-12)
+    pairs = shared.select("post_a", "post_b", jac.alias("jaccard")).where(F.col("jaccard") >= F.lit(threshold) - 1e-12)
+    across = pairs.join(copies.toDF("post_a", "a"), "post_a").join(copies.toDF("post_b", "b"), "post_b").select(
+        F.least("a", "b").alias("post_a"), F.greatest("a", "b").alias("post_b"), "jaccard")
+    alike = copies.join(sizes, F.col("first") == sizes["post_id"], "left_semi")
+    within = alike.toDF("first", "post_a").join(alike.toDF("first", "post_b"), "first").where("post_a < post_b").select(
+        "post_a", "post_b", F.lit(1.0).alias("jaccard"))
+    return across.unionByName(within)
 
 
 def groundedness(posts: DataFrame, n: int = 3, support: float = 0.5) -> DataFrame:

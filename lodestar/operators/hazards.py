@@ -7,15 +7,17 @@ computed per store and day, not per store, product and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.geo import HALF_CIRCUMFERENCE_KM
+from lodestar.functions.geo import arc_km, unit_vector
 from lodestar.operators.spatial import pairs_within
 from lodestar.session import cut_lineage
 
 RELEVANT_CATEGORIES = ("water", "battery", "medicine")  # products whose demand hazards lift
 NO_ALERT_DISTANCE = 9999.0  # reported when no alert has been issued yet
+ALERT_CELLS = (30.0, 3.75, 0.46875)  # degrees, from coarse to fine
+ROUNDING_KM = 0.01  # more than the rounding error of a distance
 
 
 def store_points(stores: DataFrame) -> DataFrame:
@@ -116,42 +118,38 @@ def active_severity_days(stores: DataFrame, events: DataFrame, radius_km: float
     return days.groupBy("store_id", "sale_date").agg(F.max("severity").cast("double").alias("active_severity"))
 
 
-def _nearest_alert_pairs(stores: DataFrame, events: DataFrame, first_radius_km: float = 500.0,
-                         growth: float = 4.0) -> DataFrame:
-    """Store-event pairs that can set a store's nearest-alert distance on some day.
+def _map_cell(lat: str, lon: str, degrees: float) -> Column:
+    return F.struct(F.floor((F.col(lat) + 90) / degrees).alias("row"), F.floor((F.col(lon) + 180) / degrees).alias("column"))
 
-    Rings of growing radius: pairs within the first radius are all kept. A store needs
-    the next ring only for days before its first alert inside the current ring, so the
-    next ring only looks at events alerted before that day. The last ring has no radius
-    but by then only early-alerted events of stores with no near alert remain.
+
+def nearest_alert_pairs(stores: DataFrame, events: DataFrame, cells: tuple[float, ...] = ALERT_CELLS) -> DataFrame:
+    """Store-event pairs (store_id, alert_time, distance_km) that can set a store's nearest-alert distance.
+
+    An event matters to a store only if it is nearer than all alerted before it. That is first
+    decided for all stores of a coarse map cell at once, from the distance to the cell's centre and
+    the reach of its stores around it, then for the smaller cells within. Each step passes on few events
+    per cell, and stores meet only those left for their smallest cell.
     """
-    pts = cut_lineage(store_points(stores))
-    ev = cut_lineage(events.select("event_id", "event_lat", "event_lon", "alert_time"))
-    first_alert = ev.agg(F.min("alert_time")).first()[0]  # one scalar
-    found = cut_lineage(pairs_within(pts, ev, first_radius_km).select("store_id", "alert_time", "distance_km"))
-    pieces = [found]
-    # per store, the earliest alert within the rings searched so far (null: none yet)
-    resolved = found.groupBy("store_id").agg(F.min("alert_time").alias("_resolved_from"))
-    inner = first_radius_km
-    while inner < HALF_CIRCUMFERENCE_KM and first_alert is not None:
-        outer = inner * growth if inner * growth < HALF_CIRCUMFERENCE_KM else HALF_CIRCUMFERENCE_KM * 1.01
-        open_stores = pts.join(resolved, "store_id", "left").where(
-            F.col("_resolved_from").isNull() | (F.col("_resolved_from") > F.lit(first_alert))
-        )
-        # each ring is small and the next one depends on it: materialise it once
-        ring = cut_lineage(pairs_within(open_stores, ev, outer).where(
-            (F.col("distance_km") >= F.lit(inner))
-            & (F.col("_resolved_from").isNull() | (F.col("alert_time") < F.col("_resolved_from")))
-        ).select("store_id", "alert_time", "distance_km"))
-        pieces.append(ring)
-        resolved = resolved.unionByName(
-            ring.groupBy("store_id").agg(F.min("alert_time").alias("_resolved_from"))
-        ).groupBy("store_id").agg(F.min("_resolved_from").alias("_resolved_from"))
-        inner = outer
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
+    located = stores.where("store_lat is not null and store_lon is not null")
+    columns = [f"cell_{i}" for i in range(len(cells))]
+    points = cut_lineage(located.select(
+        "store_id", unit_vector("store_lat", "store_lon").alias("at"), F.lit(0).alias("earth"),
+        *[_map_cell("store_lat", "store_lon", d).alias(c) for d, c in zip(cells, columns)]))
+    left = events.where("event_lat is not null and event_lon is not null and alert_time is not null").select(
+        F.lit(0).alias("earth"), "alert_time", unit_vector("event_lat", "event_lon").alias("to"))
+    for degrees, outer, inner in zip(cells, ["earth", *columns], columns):
+        centre = unit_vector((F.col(f"{inner}.row") + 0.5) * degrees - 90, (F.col(f"{inner}.column") + 0.5) * degrees - 180)
+        parts = points.select(outer, inner, "at", centre.alias("centre")).groupBy(outer, inner, "centre").agg(
+            F.max(arc_km(F.col("centre"), F.col("at"))).alias("reach"))
+        if outer == "earth":
+            parts = F.broadcast(parts)  # no more rows than the earth has coarse cells
+        met = left.join(parts, outer).select(inner, "alert_time", "to", "reach", arc_km(F.col("centre"), F.col("to")).alias("gap"))
+        days = met.groupBy(inner, "alert_time").agg(F.min(F.col("gap") + F.col("reach")).alias("within"))
+        so_far = F.min("within").over(Window.partitionBy(inner).orderBy("alert_time"))
+        left = cut_lineage(
+            met.join(days.select(inner, "alert_time", so_far.alias("within")), [inner, "alert_time"])
+            .where(F.col("gap") - F.col("reach") <= F.col("within") + ROUNDING_KM).select(inner, "alert_time", "to"))
+    return points.join(left, columns[-1]).select("store_id", "alert_time", arc_km(F.col("at"), F.col("to")).alias("distance_km"))
 
 
 def nearest_alert_distance(store_days: DataFrame, stores: DataFrame, events: DataFrame) -> DataFrame:
@@ -161,7 +159,7 @@ def nearest_alert_distance(store_days: DataFrame, stores: DataFrame, events: Dat
     days (a range frame per store) carries it forward; alerts before the first panel
     day count. ``NO_ALERT_DISTANCE`` when nothing has been alerted yet.
     """
-    pairs = _nearest_alert_pairs(stores, events)
+    pairs = nearest_alert_pairs(stores, events)
     per_alert_day = pairs.groupBy("store_id", F.col("alert_time").alias("sale_date")).agg(
         F.min("distance_km").alias("_d")
     )

@@ -1,11 +1,12 @@
 """Distance joins and near-copy detection against brute force on small made-up inputs."""
 
+import datetime as dt
 import math
 import random
 
 import pytest
 
-from lodestar.operators import content
+from lodestar.operators import content, hazards
 from lodestar.operators.spatial import pairs_within
 
 
@@ -72,3 +73,23 @@ def test_near_duplicates_match_brute_force(spark):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_nearest_alerts_match_brute_force(spark):
+    rng = random.Random(11)
+    # made-up points over the whole earth, some close together, with repeated alert days
+    stores = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(60)]
+    stores += [(100 + i, 20 + rng.random(), 75 + rng.random()) for i in range(60)] + [(200, 90.0, 180.0), (201, -90.0, -180.0), (202, None, 1.0)]
+    first = dt.date(2025, 1, 1)
+    events = [(j, rng.uniform(-90, 90), rng.uniform(-180, 180), first + dt.timedelta(days=rng.randrange(1, 40))) for j in range(150)]
+    events += [(500 + j, 20 + rng.random(), 75 + rng.random(), first + dt.timedelta(days=rng.randrange(20, 40))) for j in range(30)]
+    sdf = spark.createDataFrame(stores, "store_id long, store_lat double, store_lon double")
+    edf = spark.createDataFrame(events, "event_id long, event_lat double, event_lon double, alert_time date")
+    days = [first + dt.timedelta(days=d) for d in range(42)]
+    store_days = sdf.select("store_id").crossJoin(spark.createDataFrame([(d,) for d in days], "sale_date date"))
+    got = {(r["store_id"], r["sale_date"]): r["min_disaster_dist"] for r in hazards.nearest_alert_distance(store_days, sdf, edf).collect()}
+    for sid, lat, lon in stores:
+        for day in days:
+            near = [_hav((lat, lon), (a, b)) for _, a, b, at in events if at <= day] if lat is not None else []
+            assert got[sid, day] == pytest.approx(min(near, default=9999.0), abs=1e-3)
+    assert hazards.nearest_alert_pairs(sdf, edf).count() < len(stores) * len(events) / 5
