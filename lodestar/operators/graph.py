@@ -7,7 +7,7 @@ of such chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import text as tx
@@ -56,3 +56,46 @@ def multi_hop(edges: DataFrame, seeds: DataFrame, max_hops: int = 2, seed_key: s
         reached = reached.unionByName(nxt)
         frontier = nxt
     return reached.select(seed_key, "entity", F.col("hops").cast("int"))
+
+
+def entity_topics(edges: DataFrame, mentions: DataFrame) -> DataFrame:
+    """(entity, topic): every linked entity joined with the one it is most often mentioned with.
+
+    The strength of a link is the share of chunks with either entity that have both. Each entity points to
+    its strongest neighbour; as links are ranked alike from both ends, pointers only meet in
+    pairs, and following them, twice as far in every step, ends at one pair per topic.
+    """
+    seen = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("chunks"))
+    each = edges.join(seen.toDF("src", "src_chunks"), "src").join(seen.toDF("dst", "dst_chunks"), "dst")
+    strength = F.col("weight") / (F.col("src_chunks") + F.col("dst_chunks") - F.col("weight"))
+    links = each.select(F.struct(strength.alias("strength"), "weight", "src", "dst").alias("link"))
+    ends = links.select("link", F.explode(F.array("link.src", "link.dst")).alias("entity"))
+    strongest = ends.groupBy("entity").agg(F.max("link").alias("link"))
+    to = cut_lineage(strongest.select(
+        "entity", F.when(F.col("entity") == F.col("link.src"), F.col("link.dst")).otherwise(F.col("link.src")).alias("topic")))
+    back = to.select(F.col("entity").alias("topic"), F.col("topic").alias("entity"))
+    heads = to.join(back, ["entity", "topic"]).where("entity < topic").select("entity", F.col("entity").alias("head"))
+    to = cut_lineage(to.join(heads, "entity", "left").select("entity", F.coalesce("head", "topic").alias("topic")))
+    while True:
+        further = cut_lineage(to.join(to.toDF("topic", "next"), "topic").select("entity", F.col("next").alias("topic"), (F.col("next") != F.col("topic")).alias("moved")))
+        to = further.select("entity", "topic")
+        if further.where("moved").isEmpty():
+            return to
+
+
+def topic_summary(topics: DataFrame, mentions: DataFrame, key_cols: list[str], top: int = 10) -> DataFrame:
+    """What each topic covers: its size, its ``top`` entities by chunks, and the chunk that mentions most of them.
+
+    A topic is named by its first entity. ``chunks`` counts the chunks with any entity of the topic.
+    """
+    found = cut_lineage(mentions.join(topics, "entity"))
+    per_entity = found.groupBy("topic", "entity").agg(F.count(F.lit(1)).alias("chunks"))
+    best = Window.partitionBy("topic").orderBy(F.desc("chunks"), "entity")
+    leading = per_entity.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top)
+    names = leading.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "entity")))["entity"].alias("entities"))
+    sizes = per_entity.groupBy("topic").agg(F.count(F.lit(1)).alias("n_entities"))
+    per_chunk = found.groupBy("topic", *key_cols).agg(F.count(F.lit(1)).alias("hits"))
+    cited = per_chunk.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("chunks"), F.min(F.struct((-F.col("hits")).alias("order"), *key_cols)).alias("first"))
+    return sizes.join(names, "topic").join(cited, "topic").select(
+        F.col("entities")[0].alias("topic"), "n_entities", "chunks", "entities", *[F.col(f"first.{c}").alias(c) for c in key_cols])

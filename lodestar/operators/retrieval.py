@@ -10,7 +10,7 @@ is a window with a rank limit, which Spark evaluates as a group limit before sor
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -112,6 +112,36 @@ def cosine_top_k(qvec: DataFrame, cvec: DataFrame, k: int = 5, chunk_filter=None
     return top_k(s, k).select("question_id", "rank", "faq_id", "pair_no", "score")
 
 
+def search_texts(questions: DataFrame, expand: Callable[[str], list[str | None]] | None = None) -> DataFrame:
+    """(question_id, text_no, text): each question's own text and the further ones of ``expand``.
+
+    Without ``expand`` there is one more text, the question's words of four or more characters.
+    Null and empty texts are left out.
+    """
+    if expand is None:
+        more = F.array(F.array_join(F.filter(tx.word_tokens("question"), lambda t: F.length(t) >= 4), " "))
+    else:
+        @F.pandas_udf("array<string>")
+        def rewritten(texts: pd.Series) -> pd.Series:
+            return texts.map(lambda text: list(expand(text)))
+
+        more = rewritten("question")
+    texts = F.concat(F.array("question"), F.coalesce(more, F.array().cast("array<string>")))
+    return questions.select("question_id", F.posexplode(texts).alias("text_no", "text")).where("text <> ''")
+
+
+def expanded_top_k(questions: DataFrame, cvec: DataFrame, k: int = 5, expand: Callable[[str], list[str | None]] | None = None) -> DataFrame:
+    """Best ``k`` chunks per question, each scored by its best cosine with any of the search texts.
+
+    A chunk among the best of a question is among the best of the text that gives it this score,
+    so each text is searched on its own.
+    """
+    texts = with_vector(search_texts(questions, expand), "text").select(F.struct("question_id", "text_no").alias("question_id"), "vector")
+    hits = cosine_top_k(texts, cvec, k)
+    best = hits.groupBy(F.col("question_id.question_id").alias("question_id"), "faq_id", "pair_no").agg(F.max("score").alias("score"))
+    return top_k(best, k).select("question_id", "rank", "faq_id", "pair_no", "score")
+
+
 def embed_with(df: DataFrame, text_col: str, encoder, out: str = "vector") -> DataFrame:
     """Vectors from a caller-supplied encoder: ``encoder(list[str]) -> list[list[float]]``
     runs once per Arrow batch in the Python workers (e.g. a local embedding model).

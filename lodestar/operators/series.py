@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lodestar.operators.panel import series_window
 
 U = "units_sold"
+SURGE_RATIO, HORIZON_DAYS = 1.5, 7  # a surge: more than 1.5 times the usual demand over a week
+BASELINE_DAYS = 28
 
 
 def _frame(lo: int, hi: int):
@@ -41,13 +43,13 @@ def trailing_std(n: int = 7, col: str = U) -> Column:
     return F.when(F.count(col).over(f) == n, F.stddev_samp(col).over(f))
 
 
-def surge_flag(demand: Column, baseline: Column, ratio: float = 1.5, horizon: int = 7) -> Column:
+def surge_flag(demand: Column, baseline: Column, ratio: float = SURGE_RATIO, horizon: int = HORIZON_DAYS) -> Column:
     """1 when demand > ratio * horizon * baseline (strict); null when either is null."""
     return (demand > F.lit(ratio * horizon) * baseline).cast("int")
 
 
-def with_surge_labels(panel: DataFrame, ratio: float = 1.5, horizon: int = 7,
-                      baseline_days: int = 28, min_periods: int = 14) -> DataFrame:
+def with_surge_labels(panel: DataFrame, ratio: float = SURGE_RATIO, horizon: int = HORIZON_DAYS,
+                      baseline_days: int = BASELINE_DAYS, min_periods: int = 14) -> DataFrame:
     """Documented label: next ``horizon`` days of demand against the trailing median."""
     return (
         panel.withColumn("baseline", trailing_median(baseline_days, min_periods))
@@ -56,8 +58,8 @@ def with_surge_labels(panel: DataFrame, ratio: float = 1.5, horizon: int = 7,
     )
 
 
-def with_surge_labels_as_coded(panel: DataFrame, ratio: float = 1.5, horizon: int = 7,
-                               baseline_days: int = 28, min_periods: int = 14) -> DataFrame:
+def with_surge_labels_as_coded(panel: DataFrame, ratio: float = SURGE_RATIO, horizon: int = HORIZON_DAYS,
+                               baseline_days: int = BASELINE_DAYS, min_periods: int = 14) -> DataFrame:
     """The label over rows t-(horizon-2) .. t+1, missing labels counted as 0."""
     return (
         panel.withColumn("baseline", trailing_median(baseline_days, min_periods))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import graph, retrieval
+from lodestar.operators import answers, graph, retrieval
+from lodestar.session import cut_lineage
 from lodestar.sources.tables import read_raw
 
 
@@ -80,3 +81,22 @@ def multi_hop(spark: SparkSession, base_dir: str, max_hops: int = 2) -> DataFram
         vocab, "entity", "left_semi"
     )
     return graph.multi_hop(edges, seeds, max_hops)
+
+
+def faq_expanded_search(spark: SparkSession, base_dir: str, expand=None) -> DataFrame:
+    """Best chunks per question, searched with its own text and those ``expand`` makes of it."""
+    return retrieval.expanded_top_k(_questions(spark, base_dir), retrieval.embed_chunks(_chunks(spark, base_dir)), expand=expand)
+
+
+def faq_answer_run(spark: SparkSession, base_dir: str, answerer=answers.first_hit) -> DataFrame:
+    """Answer every question from its context, or decline, and score the answers."""
+    q, chunks, hits = _questions(spark, base_dir), cut_lineage(_chunks(spark, base_dir)), cut_lineage(_top_k(spark, base_dir))
+    context = cut_lineage(retrieval.assemble_context(q, hits, chunks))
+    return answers.answer_questions(q, context, hits, chunks, answerer)
+
+
+def corpus_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topics of the whole FAQ: groups of entities mentioned together, with a chunk to cite for each."""
+    keys = ["faq_id", "pair_no"]
+    mentions = cut_lineage(graph.entity_mentions(_chunks(spark, base_dir), keys))
+    return graph.topic_summary(graph.entity_topics(graph.entity_graph(mentions, keys), mentions), mentions, keys)

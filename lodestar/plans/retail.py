@@ -7,6 +7,7 @@ session's shared folder and return a scan of what they wrote).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,14 +33,23 @@ CATEGORICAL_FEATURES = ["store_type", "region", "urban_rural", "category", "bran
 
 @dataclass
 class RetailInputs:
-    """Curated retail tables over one folder of raw feeds (all lazy)."""
+    """Curated retail tables over one folder of raw feeds (all lazy).
+
+    With ``last_days`` the panel covers only the latest days, of every series, and the scans of
+    sales and stock read no others.
+    """
 
     spark: SparkSession
     base_dir: str
+    last_days: int | None = None
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.base_dir, name)
 
+    def in_span(self, name: str, day: str) -> DataFrame:
+        raw = self.raw(name)
+        return raw if self.last_days is None else raw.where(F.col(day).between(*[F.lit(x).cast("date") for x in self.span]))
+
     @cached_property
     def sales(self) -> DataFrame:
         return cur.curate_sales(self.raw("daily_sales"))[0]
@@ -50,11 +60,11 @@ class RetailInputs:
 
     def sales_by_series(self, values: tuple[str, ...] = ()) -> DataFrame:
         """Curated units (and ``values``), clustered by series with a single shuffle."""
-        return cur.current_sales(cluster_by_series(self.raw("daily_sales")), ["units_sold", *values])
+        return cur.current_sales(cluster_by_series(self.in_span("daily_sales", "sale_date")), ["units_sold", *values])
 
     @cached_property
     def stock_by_series(self) -> DataFrame:
-        return cur.curate_stock(cluster_by_series(self.raw("stock_levels")))[0]
+        return cur.curate_stock(cluster_by_series(self.in_span("stock_levels", "snapshot_date")))[0]
 
     @cached_property
     def events(self) -> DataFrame:
@@ -72,13 +82,18 @@ class RetailInputs:
     def span(self):
         # Bounds of the curated table equal those of the valid raw rows: de-duplication
         # never removes a (key, day), so no shuffle is needed to find them.
+        start, end = date_span(self.valid_sales())
+        if self.last_days is not None and end is not None:
+            start = max(start, end - dt.timedelta(days=self.last_days - 1))
+        return start, end
+
+    def valid_sales(self) -> DataFrame:
         raw = self.raw("daily_sales")
-        return date_span(raw.where(~cur.sales_is_bad(raw)))
+        return raw.where(~cur.sales_is_bad(raw))
 
     def store_days(self) -> DataFrame:
         """Every (store, day) of the panel: stores with a curated sale, every span day."""
-        valid = self.raw("daily_sales").where(~cur.sales_is_bad(self.raw("daily_sales")))
-        stores = valid.select("store_id").distinct()
+        stores = self.valid_sales().select("store_id").distinct()
         start, end = self.span
         return stores.select("store_id", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("sale_date"))
 
@@ -97,6 +112,8 @@ def panel_frame(inp: RetailInputs, *, sales_values=(), stock: bool = False, haza
     """
     start, end = inp.span
     s = series_day_maps(inp.sales_by_series(tuple(sales_values)), "sale_date", ["units_sold", *sales_values], "_sales")
+    if inp.last_days is not None:  # series that sold nothing in these days belong to the panel, too
+        s = inp.valid_sales().select(*SERIES).distinct().join(s, SERIES, "left")
     if stock:
         st = series_day_maps(inp.stock_by_series, "snapshot_date", ["on_hand_units", "incoming_units", "stockouts"], "_stock")
         s = s.join(st, SERIES, "left")
@@ -203,14 +220,19 @@ def surge_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.select("store_id", "sku_id", "sale_date", "units_sold", "baseline", "demand_next_7", "surge_flag")
 
 
+def _latest_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored scores, one per series and day: those of the latest run."""
+    return read_raw(spark, base_dir, "surge_alert_log").groupBy(*SERIES, "sale_date").agg(
+        F.max(F.struct("scored_at", "alert"))["alert"].alias("alert"))
+
+
 def surge_alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per scoring day, how the stored alerts turned out once the following week was known.
 
     Of a series scored twice for a day the latest run counts. ``precision`` and ``recall`` are null
     where nothing could be hit; alerts without a known outcome count as neither.
     """
-    log = read_raw(spark, base_dir, "surge_alert_log").groupBy(*SERIES, "sale_date").agg(
-        F.max(F.struct("scored_at", "alert")).alias("last")).select(*SERIES, "sale_date", F.col("last.alert").alias("alert"))
+    log = _latest_alerts(spark, base_dir)
     known = surge_labels(spark, base_dir).select(*SERIES, "sale_date", "surge_flag").where("surge_flag is not null")
     alert, surge = F.col("alert"), F.col("surge_flag")
     days = log.join(known, [*SERIES, "sale_date"], "left").groupBy("sale_date").agg(
@@ -222,6 +244,33 @@ def surge_alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
         "precision": F.try_divide(hits, hits + F.col("false_alarms")), "recall": F.try_divide(hits, hits + F.col("missed"))})
 
 
+def surge_restock_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units to order for every stored surge alert, and the day they would arrive.
+
+    The order fills the stock last reported by the alert's day up to the demand above which a week
+    counts as a surge. Each alert finds its snapshot in one pass over its series, in day order.
+    """
+    inp = RetailInputs(spark, base_dir)
+    stock = inp.stock.select(*SERIES, F.col("snapshot_date").alias("sale_date"), F.struct("on_hand_units", "incoming_units").alias("stock"))
+    alerts = _latest_alerts(spark, base_dir).where("alert").drop("alert")
+    marks = alerts.withColumns({"stock": F.lit(None).cast(stock.schema["stock"].dataType), "is_alert": F.lit(True)})
+    upto = Window.partitionBy(*SERIES).orderBy("sale_date", "is_alert").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        marks.unionByName(stock.withColumn("is_alert", F.lit(False)))
+        .withColumn("stock", F.last("stock", ignorenulls=True).over(upto)).where("is_alert")
+    )
+    baseline = surge_labels(spark, base_dir).select(*SERIES, "sale_date", "baseline")
+    missing = F.col("surge_units") - F.col("on_hand_units") - F.col("incoming_units")
+    return (
+        found.join(baseline, [*SERIES, "sale_date"], "left").join(inp.skus.select("sku_id", "lead_time_days"), "sku_id", "left")
+        .select(*SERIES, "sale_date", "stock.*", (F.col("baseline") * series.SURGE_RATIO * series.HORIZON_DAYS).alias("surge_units"), "lead_time_days")
+        .select(
+            *SERIES, "sale_date", "on_hand_units", "incoming_units", "surge_units",
+            F.when(missing.isNotNull(), F.greatest(F.ceil(missing), F.lit(0))).cast("long").alias("order_units"),
+            F.date_add("sale_date", F.col("lead_time_days").cast("int")).alias("arrives_on"))
+    )
+
+
 def surge_labels_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
     p = series.with_surge_labels_as_coded(panel_frame(RetailInputs(spark, base_dir)))
     return p.select("store_id", "sku_id", "sale_date", "baseline", "demand_coded", "surge_flag")

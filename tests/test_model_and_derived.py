@@ -174,3 +174,15 @@ def test_model_threshold_is_least_cost(spark, sf001):
         costs[float(t)] = 10 * int(fn) + int(fp)
     low = min(costs.values())
     assert best["cost"] == low and best["threshold"] == max(t for t, c in costs.items() if c == low)
+
+
+def test_last_day_needs_only_the_baseline_days(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    recent = retail.RetailInputs(spark, base, last_days=29)
+    whole = retail.surge_frame(retail.RetailInputs(spark, base))
+    last = F.col("sale_date") == F.lit(recent.span[1])
+    assert (recent.span[1] - recent.span[0]).days == 28
+    rows = lambda df: sorted(map(repr, df.where(last).collect()))
+    assert rows(retail.surge_frame(recent)) == rows(whole)
+    plan = retail.surge_frame(recent)._jdf.queryExecution().optimizedPlan().toString()
+    assert str(recent.span[0]) in plan
