@@ -3,7 +3,8 @@ BM25 + vector fusion, re-ranking, context assembly and evaluation.
 
 Scoring is an inverted-index join: question and chunk vectors are exploded to their
 non-zero components and joined on the component, so only pairs that share a term are
-ever scored (a pair sharing none scores 0 and is never returned). Per-question top-k
+ever scored (a pair sharing none scores 0 and is never returned). The approximate search
+joins only the rarest components of each question. Per-question top-k
 is a window with a rank limit, which Spark evaluates as a group limit before sorting.
 """
 
@@ -23,6 +24,7 @@ from lodestar.functions import text as tx
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DIMS = 256
+RAREST = 6  # components per question that the approximate search looks up
 
 
 # ---------------------------------------------------------------- chunks
@@ -96,9 +98,32 @@ def cosine_scores(qvec: DataFrame, cvec: DataFrame) -> DataFrame:
     )
 
 
+def _rarest_components(qvec: DataFrame, cvec: DataFrame, most: int) -> DataFrame:
+    """(question_id, dim): the ``most`` components of each question that the fewest chunks have."""
+    spread = _components(cvec, []).groupBy("dim").agg(F.count(F.lit(1)).alias("chunks"))
+    order = Window.partitionBy("question_id").orderBy("chunks", "dim")
+    return (
+        _components(qvec, ["question_id"]).join(F.broadcast(spread), "dim")  # one row per vector component
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("question_id", "dim")
+    )
+
+
+def _scores_where(shared: DataFrame, qvec: DataFrame, cvec: DataFrame) -> DataFrame:
+    """(question_id, faq_id, pair_no, score): cosines above 0 of the pairs with one of the ``shared`` components."""
+    pairs = shared.select("question_id", "dim").join(_components(cvec, ["faq_id", "pair_no"]), "dim").select("question_id", "faq_id", "pair_no").distinct()
+    parts = F.filter(F.transform("vector", lambda w, i: F.struct(i.alias("dim"), w.alias("w"))), lambda x: x["w"] != 0)
+    score = F.aggregate("_parts", F.lit(0.0), lambda total, x: total + x["w"] * F.get("vector", x["dim"]))
+    return (
+        pairs.join(qvec.select("question_id", parts.alias("_parts")), "question_id").join(cvec.select("faq_id", "pair_no", "vector"), ["faq_id", "pair_no"])
+        .select("question_id", "faq_id", "pair_no", score.alias("score")).where("score > 0")
+    )
+
+
 def top_k(scored: DataFrame, k: int, score: str = "score", group: str = "question_id") -> DataFrame:
-    """Best ``k`` rows per group by score, ties by lower faq_id then pair_no; adds rank."""
-    w = Window.partitionBy(group).orderBy(F.desc(score), "faq_id", "pair_no")
+    """Best ``k`` rows per group by score, ties by lower faq_id then pair_no; adds rank.
+
+    Scores are compared to 12 digits, as equal ones can differ by rounding."""
+    w = Window.partitionBy(group).orderBy(F.desc(F.round(score, 12)), "faq_id", "pair_no")
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
@@ -112,6 +137,12 @@ def cosine_top_k(qvec: DataFrame, cvec: DataFrame, k: int = 5, chunk_filter=None
     return top_k(s, k).select("question_id", "rank", "faq_id", "pair_no", "score")
 
 
+def approx_top_k(qvec: DataFrame, cvec: DataFrame, k: int = 5, components: int = RAREST) -> DataFrame:
+    """Top ``k`` chunks among those that share one of the question's rarest ``components``, by exact cosine."""
+    shared = _rarest_components(qvec, cvec, components)
+    return top_k(_scores_where(shared, qvec, cvec), k).select("question_id", "rank", "faq_id", "pair_no", "score")
+
+
 def search_texts(questions: DataFrame, expand: Callable[[str], list[str | None]] | None = None) -> DataFrame:
     """(question_id, text_no, text): each question's own text and the further ones of ``expand``.
 
@@ -157,51 +188,6 @@ def embed_with(df: DataFrame, text_col: str, encoder, out: str = "vector") -> Da
     return df.withColumn(out, encode(F.col(text_col)))
 
 
-# ---------------------------------------------------------------- approximate search
-def _signatures(tables: int, bits: int, seed: int, key_cols: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        planes = np.random.default_rng(seed).standard_normal((DIMS, tables * bits))
-        weights = 1 << np.arange(bits)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["vector"].map(lambda v: np.asarray(v, dtype=float)).to_numpy())
-            on = (x @ planes > 0).reshape(len(pdf), tables, bits)
-            codes = (on * weights).sum(axis=2)
-            out = pdf[key_cols].loc[pdf.index.repeat(tables)].reset_index(drop=True)
-            out["lsh_table"] = np.tile(np.arange(tables), len(pdf)).astype("int32")
-            out["lsh_code"] = codes.reshape(-1).astype("int64")
-            yield out
-
-    return run
-
-
-def lsh_keys(vecs: DataFrame, key_cols: list[str], tables: int, bits: int, seed: int) -> DataFrame:
-    """Random-hyperplane (SimHash) band keys: one (table, code) per table and row."""
-    key_schema = ", ".join(f"{c} {t}" for c, t in vecs.select(*key_cols).dtypes)
-    schema = f"{key_schema}, lsh_table int, lsh_code long"
-    return vecs.select(*key_cols, "vector").mapInPandas(_signatures(tables, bits, seed, key_cols), schema)
-
-
-def approx_top_k(qvec: DataFrame, cvec: DataFrame, k: int = 5, tables: int = 32, bits: int = 4,
-                 seed: int = 7) -> DataFrame:
-    """Top ``k`` chunks among those sharing an LSH band with the question.
-
-    Candidates come from an equi-join on (table, code); their scores are then exact
-    cosines. More tables raise recall, more bits per table prune harder.
-    """
-    qk = lsh_keys(qvec, ["question_id"], tables, bits, seed)
-    ck = lsh_keys(cvec, ["faq_id", "pair_no"], tables, bits, seed)
-    cand = qk.join(ck, ["lsh_table", "lsh_code"]).select("question_id", "faq_id", "pair_no").distinct()
-    qv = qvec.select("question_id", F.col("vector").alias("_qv"))
-    cv = cvec.select("faq_id", "pair_no", F.col("vector").alias("_cv"))
-    dot = F.aggregate(F.zip_with("_qv", "_cv", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    scored = cand.join(qv, "question_id").join(cv, ["faq_id", "pair_no"]).select(
-        "question_id", "faq_id", "pair_no", dot.alias("score")
-    ).where(F.col("score") > 0)
-    return top_k(scored, k).select("question_id", "rank", "faq_id", "pair_no", "score")
-
-
 # ---------------------------------------------------------------- keyword search and fusion
 def bm25_scores(questions: DataFrame, chunks: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """BM25 of every chunk sharing a term with the question (distinct question terms)."""
