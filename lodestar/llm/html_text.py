@@ -3,8 +3,9 @@
 Every block of text lies on a path of tags from the page's root. Paths of an article carry long,
 punctuated blocks; those of menus and teasers carry short ones. Per page, text length and
 punctuation are averaged by path, smoothed over paths below the same element, fused into one
-value, and compared with the best path's. Regions whose tag or class names them (navigation,
-adverts, comments and so on) are out from the start.
+value, and compared with the best path's. Lists of links lose value, an ``article`` or ``main``
+element adds some. Regions whose tag or class names them (navigation, adverts, comments and so on)
+are out from the start.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 THRESHOLD = 0.2
+ARTICLE = 1.5  # how much more a path inside an article or main element is worth
+SHORT = 1 / 3  # worth of short lines among the article's paragraphs, as a share of the best path's
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -39,88 +43,173 @@ _REGION = re.compile(
 _MARKS = re.compile(r"[.,;:!?…。，！？]")
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "main", "div", "body", "blockquote", "td", "th"}
-
-
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """Path and text of every block outside the regions that are never content, in page order."""
-    stack: list[tuple[str, str, bool]] = []  # tag, label in the path, outside the content
-    found: list[tuple[tuple[str, ...], str]] = []
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_LINES = _HEADINGS | {"p", "li", "dt", "dd", "tr", "td", "th"}  # judged with the element around them
+
+
+@dataclass(slots=True)
+class Element:
+    tag: str
+    parent: int  # position among the page's elements, -1 for the root
+    path: int  # number of its tag path
+    inside: bool  # in an article or main element
+    weight: float  # 0 in regions that are never content
+    size: int = 0  # characters of text, those in links, and those of strong blocks
+    linked: int = 0
+    strong: int = 0
+
+
+@dataclass(slots=True)
+class Block:
+    element: int
+    text: str
+    linked: int
+
+
+def blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """Elements of the page, the root first, and its blocks of text outside the regions that are
+    never content, in page order."""
+    elements = [Element("", -1, 0, False, 1.0)]
+    paths: dict[tuple[int, str], int] = {}
+    stack = [0]
+    found: list[Block] = []
     pieces: list[str] = []
+    linked = link = 0  # characters inside links, and the depth at which the open link began
 
     def end_block() -> None:
+        nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
+        if text and elements[stack[-1]].weight:
+            found.append(Block(stack[-1], text, min(linked, len(text))))
         pieces.clear()
-        if text and not (stack and stack[-1][2]):
-            found.append((tuple(label for tag, label, _ in stack if tag not in _INLINE), text))
+        linked = 0
 
     def close(tags: set[str], scopes: set[str]) -> None:
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] in tags:
+        nonlocal link
+        for depth in range(len(stack) - 1, 0, -1):
+            tag = elements[stack[depth]].tag
+            if tag in tags:
                 del stack[depth:]
+                link = link if link <= depth else 0
                 return
-            if stack[depth][0] in scopes:
+            if tag in scopes:
                 return
 
     for token in _TOKEN.finditer(html):
         _, closing, tag, attributes, text = token.groups()
         if text:
             pieces.append(text)
+            linked += len(text) if link else 0
         elif tag:
             tag = tag.lower()
             if tag == "br":
                 pieces.append(" ")
-            if tag not in _INLINE:
-                end_block()
+            if tag == "a":
+                link = len(stack) if not closing and "href" in attributes.lower() else 0
+            if tag in _INLINE:
+                continue
+            end_block()
             if closing:
                 close({tag}, set())
                 continue
-            if tag not in _INLINE:
-                close(_CLOSES.get(tag, set()) | {"p"}, _SCOPES)
+            close(_CLOSES.get(tag, set()) | {"p"}, _SCOPES)
             if tag not in _VOID and not attributes.endswith("/"):
                 names = " ".join("".join(m) for m in _NAMES.findall(attributes))
-                inside = any(t in ("article", "main") for t, *_ in stack)
-                outside = bool(stack and stack[-1][2]) or tag in _OUTSIDE or tag == "header" and not inside or (
+                above = elements[stack[-1]]
+                outside = tag in _OUTSIDE or tag == "header" and not above.inside or (
                     tag not in ("html", "body", "article", "main", "p", "h1") and bool(_REGION.search(names)))
-                stack.append((tag, f"{tag}.{names.split()[0]}" if names.strip() else tag, outside))
+                label = f"{tag}.{names.split()[0]}" if names.strip() else tag
+                path = paths.setdefault((above.path, label), len(paths) + 1)
+                inside = above.inside or tag in ("article", "main")
+                elements.append(Element(tag, stack[-1], path, inside, 0.0 if outside else above.weight))
+                stack.append(len(elements) - 1)
     end_block()
-    return found
+    for block in found:
+        elements[block.element].size += len(block.text)
+        elements[block.element].linked += block.linked
+    for element in reversed(elements[1:]):
+        elements[element.parent].size += element.size
+        elements[element.parent].linked += element.linked
+    return elements, found
 
 
-def path_values(found: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+def path_values(elements: list[Element], found: list[Block]) -> dict[int, float]:
     """Fused ratio of every path: mean text length times mean punctuation, both smoothed."""
     totals: dict = defaultdict(lambda: [0, 0, 0])
-    for path, text in found:
-        for key in (path, ("*", *path[:-1])):  # the path itself, and all paths below the same element
+    above = {}
+    for block in found:
+        element = elements[block.element]
+        above[element.path] = elements[element.parent].path if element.parent >= 0 else -1
+        for key in (element.path, ("below", above[element.path])):  # the path itself, and all paths below the same element
             total = totals[key]
             total[0] += 1
-            total[1] += len(text)
-            total[2] += len(_MARKS.findall(text))
+            total[1] += len(block.text)
+            total[2] += len(_MARKS.findall(block.text))
     values = {}
-    for path in {path for path, _ in found}:
-        (n, length, marks), (m, all_length, all_marks) = totals[path], totals["*", *path[:-1]]
+    for path, parent in above.items():
+        (n, length, marks), (m, all_length, all_marks) = totals[path], totals["below", parent]
         values[path] = (length / n + all_length / m) / 2 * (1 + (marks / n + all_marks / m) / 2)
     return values
 
 
+def _weight(elements: list[Element], block: Block) -> float:
+    """Share of a block's value that stays: little in lists of links."""
+    element = around = elements[block.element]
+    while around.tag in _LINES:
+        around = elements[around.parent]
+    return element.weight * min(1.0, max(0.02, 2 - 2 * around.linked / around.size))
+
+
+def _home(elements: list[Element], found: list[Block], strong: list[bool]) -> set[int]:
+    """Elements in the smallest one that has nearly all strong blocks, or in the article around it."""
+    for block, is_strong in zip(found, strong):
+        elements[block.element].strong += len(block.text) * is_strong
+    for element in reversed(elements[1:]):
+        elements[element.parent].strong += element.strong
+    leaves = {block.element for block in found}
+    home = max(i for i, e in enumerate(elements) if e.strong >= 0.9 * elements[0].strong)
+    if home in leaves and home:
+        home = elements[home].parent
+    while elements[home].tag in _LINES:
+        home = elements[home].parent
+    around = home
+    while around > 0 and elements[around].tag != "article":
+        around = elements[around].parent
+    home = around if around > 0 else home
+    members = {home}
+    for i in range(home + 1, len(elements)):
+        if elements[i].parent in members:
+            members.add(i)
+    return members
+
+
 def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
     """Blocks of the article, one per line; empty for null or empty pages.
 
-    Paths that reach ``threshold`` of the best one are content. So is all that shares the
-    article (or main) element with the best path, or else its parent element: headings and short lines belong to the text.
+    Blocks that reach ``threshold`` of the best one's value are content. Short lines and
+    lists in the element that holds these blocks belong to the text, and so do headings right before it
+    and the page's only ``h1``, unless they are lists of links.
     """
-    found = blocks(html or "")
+    elements, found = blocks(html or "")
     if not found:
         return ""
-    values = path_values(found)
-    def rank(path: tuple[str, ...]) -> tuple[bool, float]:
-        return any(x.split(".")[0] in ("article", "main") for x in path), values[path]
-
-    best = max(values, key=rank)
-    depth = next((i + 1 for i, x in enumerate(best) if x.split(".")[0] in ("article", "main")), 0)
-    home = best[:depth or len(best) - 1]
-    return "\n".join(
-        text for path, text in found
-        if path[:len(home)] == home or not depth and values[path] >= threshold * values[best])
+    paths = path_values(elements, found)
+    weights = [_weight(elements, block) for block in found]
+    values = [
+        paths[elements[b.element].path] * weight * (ARTICLE if elements[b.element].inside else 1) for b, weight in zip(found, weights)]
+    least = threshold * max(values)
+    strong = [value >= least for value in values]
+    home = _home(elements, found, strong)
+    titles = sum(elements[b.element].tag == "h1" for b in found)
+    kept: list[str] = []
+    follows = False
+    for block, weight, is_strong in zip(reversed(found), reversed(weights), reversed(strong)):
+        tag = elements[block.element].tag
+        short = block.element in home or tag in _HEADINGS and follows or tag == "h1" and titles == 1
+        follows = is_strong or short and weight * SHORT >= threshold
+        if follows:
+            kept.append(block.text)
+    return "\n".join(reversed(kept))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
