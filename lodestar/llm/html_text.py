@@ -4,8 +4,8 @@ Every block of text lies on a path of tags from the page's root. Paths of an art
 punctuated blocks; those of menus and teasers carry short ones. Per page, text length and
 punctuation are averaged by path, smoothed over paths below the same element, fused into one
 value, and compared with the best path's. Lists of links lose value, an ``article`` or ``main``
-element adds some. Regions whose tag or class names them (navigation, adverts, comments and so on)
-are out from the start.
+element adds some. Elements with the name of a region (navigation, adverts, comments and so on) lose
+value too: the less else the name says, the more. Only regions by tag are out from the start.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 THRESHOLD = 0.2
 ARTICLE = 1.5  # how much more a path inside an article or main element is worth
+REGION = 0.02  # what an element keeps of its value if its whole name is that of a region
 SHORT = 1 / 3  # worth of short lines among the article's paragraphs, as a share of the best path's
 
 _TOKEN = re.compile(
@@ -30,21 +31,22 @@ _TOKEN = re.compile(
     r"|<(script|style|noscript|template|textarea|title|svg|iframe|object|select)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|([^<]++|<)", re.S | re.I)
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-_OUTSIDE = {"head", "nav", "footer", "aside", "form", "button", "dialog", "menu"}
+_OUTSIDE = {"head", "nav", "footer", "aside", "button", "dialog", "menu"}
 _REGION = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|nav\w*|menu|breadcrumbs?"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|nav\w*|menu|breadcrumbs?"
     r"|header|masthead|footer|sidebar|aside|widget|related|recommended|share|social|newsletter|subscribe|signup|login|search"
-    r"|form|comments?|replies|disqus|copyright|pagination|pager)(?=$|[\s_-])", re.I)
+    r"|form|comments?|replies|disqus|copyright|pagination|pager", re.I)
 _MARKS = re.compile(r"[.,;:!?…。，！？]")
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "main", "div", "body", "blockquote", "td", "th"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _LINES = _HEADINGS | {"p", "li", "dt", "dd", "tr", "td", "th"}  # judged with the element around them
+_UNNAMED = _HEADINGS | {"html", "body", "article", "main", "p"}  # their names say nothing about regions
 
 
 @dataclass(slots=True)
@@ -53,10 +55,12 @@ class Element:
     parent: int  # position among the page's elements, -1 for the root
     path: int  # number of its tag path
     inside: bool  # in an article or main element
-    weight: float  # 0 in regions that are never content
+    weight: float  # share of its value that an element keeps by its names; 0 in regions that are never content
+    titled: tuple[str, float] = ("", 1.0)  # its id, and the weight if that only repeats the title
     size: int = 0  # characters of text, those in links, and those of strong blocks
     linked: int = 0
     strong: int = 0
+    blocks: int = 0
 
 
 @dataclass(slots=True)
@@ -66,6 +70,16 @@ class Block:
     linked: int
 
 
+def _slug(text: str) -> str:
+    return re.sub(r"[\W_]+", "-", text.lower()).strip("-")
+
+
+def name_weight(names: list[str]) -> float:
+    """Share of the words that don't name a region, in the name where it is least."""
+    words = [re.split("[_-]+", name.strip("_-")) for name in names]
+    return max(REGION, min((sum(not _REGION.fullmatch(w) for w in each) / len(each) for each in words), default=1.0))
+
+
 def blocks(html: str) -> tuple[list[Element], list[Block]]:
     """Elements of the page, the root first, and its blocks of text outside the regions that are
     never content, in page order."""
@@ -81,6 +95,10 @@ def blocks(html: str) -> tuple[list[Element], list[Block]]:
         text = " ".join(unescape("".join(pieces)).split())
         if text and elements[stack[-1]].weight:
             found.append(Block(stack[-1], text, min(linked, len(text))))
+            if elements[stack[-1]].tag in _HEADINGS:
+                around = elements[elements[stack[-1]].parent]
+                if around.titled[0] and _slug(text) == _slug(around.titled[0]):
+                    around.weight = around.titled[1]
         pieces.clear()
         linked = 0
 
@@ -114,22 +132,33 @@ def blocks(html: str) -> tuple[list[Element], list[Block]]:
                 continue
             close(_CLOSES.get(tag, set()) | {"p"}, _SCOPES)
             if tag not in _VOID and not attributes.endswith("/"):
-                names = " ".join("".join(m) for m in _NAMES.findall(attributes))
+                names = [(kind.lower(), name) for kind, *value in _NAMES.findall(attributes) for name in "".join(value).split()]
                 above = elements[stack[-1]]
-                outside = tag in _OUTSIDE or tag == "header" and not above.inside or (
-                    tag not in ("html", "body", "article", "main", "p", "h1") and bool(_REGION.search(names)))
-                label = f"{tag}.{names.split()[0]}" if names.strip() else tag
-                path = paths.setdefault((above.path, label), len(paths) + 1)
                 inside = above.inside or tag in ("article", "main")
-                elements.append(Element(tag, stack[-1], path, inside, 0.0 if outside else above.weight))
+                path = paths.setdefault((above.path, f"{tag}.{names[0][1]}" if names else tag), len(paths) + 1)
+                element = Element(tag, stack[-1], path, inside, 1.0)
+                if not above.weight or tag in _OUTSIDE or tag == "header" and not inside:
+                    element.weight = 0.0
+                elif names and tag not in _UNNAMED:
+                    element.weight = name_weight([name for _, name in names])
+                    element.titled = (
+                        next((name for kind, name in names if kind == "id"), ""),
+                        name_weight([name for kind, name in names if kind != "id"]))
+                elements.append(element)
                 stack.append(len(elements) - 1)
     end_block()
     for block in found:
         elements[block.element].size += len(block.text)
         elements[block.element].linked += block.linked
+        elements[block.element].blocks += 1
     for element in reversed(elements[1:]):
         elements[element.parent].size += element.size
         elements[element.parent].linked += element.linked
+        elements[element.parent].blocks += element.blocks
+    for element in elements[1:]:
+        if element.weight and element.blocks > 1 and 2 * element.size > elements[0].size:
+            element.weight = 1.0  # no mere region, whatever its name
+        element.weight = min(element.weight, elements[element.parent].weight)
     return elements, found
 
 
@@ -153,7 +182,7 @@ def path_values(elements: list[Element], found: list[Block]) -> dict[int, float]
 
 
 def _weight(elements: list[Element], block: Block) -> float:
-    """Share of a block's value that stays: little in lists of links."""
+    """Share of a block's value that stays: little in lists of links and in regions."""
     element = around = elements[block.element]
     while around.tag in _LINES:
         around = elements[around.parent]
