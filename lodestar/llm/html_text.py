@@ -29,7 +29,8 @@ SHORT = 1 / 3  # worth of short lines among the article's paragraphs, as a share
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe|object|select)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    # a quote opens a value only right after "=", anywhere else it is a letter like any other
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)(?=[^>]*+>)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>"""
     r"|([^<]++|<)", re.S | re.I)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
