@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.session import cut_lineage
@@ -144,21 +144,51 @@ def _part_states(parts: DataFrame) -> DataFrame:
     return chained.mapInArrow(states, "conv string, part long, first long, last long")
 
 
+def _numbered(turns: DataFrame) -> DataFrame:
+    """``turns`` with ``position``: gapless numbers from 0 in each conversation, in the order of its turns.
+
+    Turns are sorted over all tasks, so one conversation can span many. It starts in a
+    task where the tasks before it have left off.
+    """
+    order = ["conv", "turn", "role", "text"]
+    placed = cut_lineage(
+        turns.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
+        .withColumn("task", F.shiftright("at", 33)))
+    before = Window.partitionBy("conv").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut_lineage(
+        placed.groupBy("conv", "task").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+        .select("conv", "task", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
+    return placed.join(starts, ["conv", "task"]).withColumn("position", F.col("at") + F.col("shift"))
+
+
+def _parts(turns: DataFrame, part: int) -> DataFrame:
+    """``conv``, ``part``, ``conv_id`` and at most ``part`` sorted ``turns`` in each row."""
+    known = turns.where("conv_id is not null").select(F.col("conv_id").cast("string").alias("conv"), "conv_id", "turn", "role", "text")
+    long = cut_lineage(known.groupBy("conv").count().where(F.col("count") > part).select("conv"))
+    short = known.join(long, "conv", "left_anti").groupBy("conv").agg(
+        F.lit(0).cast("long").alias("part"), F.first("conv_id").alias("conv_id"),
+        F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    once = known.join(long, "conv", "left_semi").dropDuplicates(["conv", "turn", "role", "text"])
+    pieces = _numbered(once).groupBy("conv", F.floor(F.col("position") / part).alias("part")).agg(
+        F.first("conv_id").alias("conv_id"), F.sort_array(F.collect_list(F.struct("position", "turn", "role", "text"))).alias("turns")
+    ).withColumn("turns", F.transform("turns", lambda t: F.struct(t["turn"].alias("turn"), t["role"].alias("role"), t["text"].alias("text"))))
+    return cut_lineage(short.unionByName(pieces))
+
+
 def format_chats(turns: DataFrame, part: int = PART) -> DataFrame:
     """Rendered conversations of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    One row per conversation and part of ``part`` turn numbers, nearly always one: ``conv_id``, ``part``, ``text``
+    One row per conversation and part of ``part`` turns, nearly always one: ``conv_id``, ``part``, ``text``
     and the numbers of ``merged``, ``inserted`` and ``relabelled`` turns. The texts of a conversation's parts, in
     their order, make up the whole. Exact repeats of a turn count once; different turns with one number stand
     in the order of role and text. Null numbers come first, null texts are empty, null or unknown
-    roles are changed to one that fits, and turns without ``conv_id`` form one conversation. Other
-    columns are not read. Role markers inside a text are broken up, so a text can't open a turn.
+    roles are changed to one that fits. Nothing says which turns without ``conv_id`` belong together, so each
+    is a conversation of its own. Other columns are not read. Role markers inside a text are broken up, so a text can't open a turn.
     """
-    number = F.floor(F.coalesce("turn", F.lit(0)) / part).cast("long")
-    conv = F.coalesce(F.col("conv_id").cast("string"), F.lit(""))
-    parts = cut_lineage(
-        turns.groupBy(conv.alias("conv"), number.alias("part"))
-        .agg(F.first("conv_id").alias("conv_id"), F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")))
+    parts = _parts(turns, part)
+    alone = turns.where("conv_id is null").select(
+        "conv_id", F.lit(0).cast("long").alias("part"), F.array(F.struct("turn", "role", "text")).alias("turns"),
+        F.lit(None).cast("long").alias("first"), F.lit(None).cast("long").alias("last"))
     schema = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, part long, text string, merged long, inserted long, relabelled long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,4 +201,5 @@ def format_chats(turns: DataFrame, part: int = PART) -> DataFrame:
                 *(pa.array([r[c] for r in rows], pa.int64()) for c in ("merged", "inserted", "relabelled"))],
                 names=["conv_id", "part", "text", "merged", "inserted", "relabelled"])
 
-    return parts.join(_part_states(parts), ["conv", "part"], "left").select("conv_id", "part", "turns", "first", "last").mapInArrow(run, schema)
+    joined = parts.join(_part_states(parts), ["conv", "part"], "left").select("conv_id", "part", "turns", "first", "last")
+    return joined.unionByName(alone).mapInArrow(run, schema)
