@@ -14,8 +14,6 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.sources.sinks import replace_partitions
-
 BLOCKS = 4096
 
 
@@ -122,10 +120,14 @@ def with_slots(placed: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
-def rewrite_shards(placed: DataFrame, path: str) -> None:
-    """Write the shards that lose or gain documents under ``path`` (``shard=N`` folders); the
-    folders of all other shards stay as they are."""
-    moved = placed.where("shard <> old_shard")
-    touched = moved.select("shard").union(moved.select("old_shard")).distinct()
-    changed = placed.join(F.broadcast(touched), "shard").select("row.*", "shard")
-    replace_partitions(changed, path, ["shard"])
+def rewrite_shards(placed: DataFrame, folders: dict[int, str], out: str) -> dict[int, str]:
+    """Write the shards that lose or gain documents under the new folder ``out``; returns the folder of every shard.
+
+    ``folders`` has those of the old shards. Shards that stay as they are keep theirs, and shards left
+    without documents have none. Nothing is removed, so the old corpus can be read until its folders are dropped.
+    """
+    moves = placed.select("shard", "old_shard").distinct().collect()
+    touched = {shard for r in moves if r.shard != r.old_shard for shard in r}
+    if touched:
+        placed.where(F.col("shard").isin(*touched)).select("row.*", "shard").write.partitionBy("shard").parquet(out)
+    return {shard: f"{out}/shard={shard}" if shard in touched else folders[shard] for shard in sorted({r.shard for r in moves})}
