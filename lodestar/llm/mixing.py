@@ -22,6 +22,7 @@ from lodestar.session import cut_lineage
 BUCKETS = 1 << 14
 LABELLED_ROWS = 20_000
 STEPS = 100
+ONCE = 0.005  # rates this close to 1 are 1, so that the fit's tolerance leaves out no document
 
 
 def hashed_words(text: str = "text", buckets: int = BUCKETS) -> Column:
@@ -139,11 +140,12 @@ def mix(
         groups = cut_lineage(rows.groupBy("shares").agg(F.sum("tokens").alias("tokens")))
         used = groups.agg(F.sum(F.col("tokens") * F.get("shares", F.lit(names.index(anchor))))).first()[0] or 0.0
         history = fit_rates(groups, [used * weights.get(name, 0.0) / weights[anchor] for name in names])
-    rate = _rate(F.col("shares"), history)
+    fitted = _rate(F.col("shares"), history)
+    rate = F.when(F.abs(fitted - 1) < ONCE, 1.0).otherwise(fitted)
     part = F.pmod("draw", F.lit(1 << 20)) / (1 << 20)
     by_domain = F.map_from_arrays(F.lit(names), "shares") if names else F.lit(None).cast("map<string,double>")
     return (
-        rows.withColumn("rate", F.round(rate, 2))
+        rows.withColumn("rate", rate)
         .select("row", "tokens", by_domain.alias("shares"), "rate", F.floor(F.col("rate") + part).cast("int").alias("copies"))
     )
 
