@@ -42,12 +42,15 @@ RULES = (
 
 
 def leading_words(pattern: str) -> list[str]:
-    """What the word or the group of words at the start of ``pattern`` can stand for, lower case.
+    """What the word or the group of words at the start of ``pattern`` can stand for, lower case;
+    nothing if alternatives follow, as a match may then start in another way.
 
     >>> leading_words("(?i)(token|api_?key)=")
     ['token', 'api_key', 'apikey']
     """
     head = re.match(r"(?:\(\?i\))?(?:\(([\w?|]+)\)|(\w+))(?![*?{+|])", pattern)
+    if head and "|" in pattern[head.end():]:  # may be another start of the whole expression
+        return []
     found: list[str] = []
     for word in (head[1] or head[2]).split("|") if head else []:
         spelled = [""]
