@@ -40,6 +40,13 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
     return F.map_concat(F.map_filter(stored, lambda k, _: ~F.map_contains_key(news, k)), news)
 
 
+def _key() -> Column:
+    """What tells captures apart: the ``record_id`` or, without one, address, time, kind and headers."""
+    entries = F.array_sort(F.map_entries(plain_headers(F.col("headers"))))
+    rest = F.to_json(F.struct("url", F.unix_micros("captured_at").alias("at"), "kind", entries.alias("headers")))
+    return F.when(F.col("record_id").isNotNull(), F.concat(F.lit("id "), F.col("record_id").cast("string"))).otherwise(F.sha2(rest, 256))
+
+
 def _latest_earlier(captures: DataFrame, period: int) -> DataFrame:
     """Revisits with ``source``: the latest response before them at the same address.
 
@@ -47,9 +54,9 @@ def _latest_earlier(captures: DataFrame, period: int) -> DataFrame:
     period. So a page captured very often is not sorted in one task.
     """
     moment = F.unix_micros("captured_at")
-    response = F.when(F.col("kind") == "response", F.struct(moment.alias("at"), "record_id", "etag", "modified"))
+    response = F.when(F.col("kind") == "response", F.struct(moment.alias("at"), "record_id", "key", "etag", "modified"))
     slim = captures.where("captured_at is not null and address is not null").select(
-        "address", moment.alias("at"), F.floor(moment / (period * 1_000_000)).alias("period"), "kind", "record_id", "etag", "modified", response.alias("response"))
+        "address", moment.alias("at"), F.floor(moment / (period * 1_000_000)).alias("period"), "kind", "key", "etag", "modified", response.alias("response"))
     before = Window.partitionBy("address").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     left = slim.groupBy("address", "period").agg(F.max("response").alias("last")).select(
         "address", "period", F.max("last").over(before).alias("carried"))
@@ -68,25 +75,25 @@ def resolve_revisits(captures: DataFrame, period: int = PERIOD) -> DataFrame:
     earlier response", which also holds for revisits without address or time; only resolved
     ones get a body, and the others keep their own headers. Responses at the same moment are not
     earlier; among equally late ones the largest ``record_id`` counts. Repeated records count once.
+    Captures without ``record_id`` are told apart by address, time, kind and headers; ``refers_to`` is null for a response without one.
     """
     headers = plain_headers(F.col("headers"))
     known = captures.select(
-        "record_id", canonical_url(F.col("url")).alias("address"), "captured_at", "kind", headers.alias("headers"),
+        _key().alias("key"), "record_id", canonical_url(F.col("url")).alias("address"), "captured_at", "kind", headers.alias("headers"),
     ).select("*", F.col("headers")["etag"].alias("etag"), F.col("headers")["last-modified"].alias("modified"))
     agree = (
         F.coalesce(F.col("etag") == F.col("source.etag"), F.lit(True))
         & F.coalesce(F.col("modified") == F.col("source.modified"), F.lit(True)))
-    matched = _latest_earlier(known, period).groupBy("record_id").agg(
-        F.max(F.struct("source.record_id", agree.alias("agree"))).alias("match"))
-    revisits = known.where("kind = 'revisit'").groupBy("record_id").agg(F.first(F.struct("address", "captured_at", "headers")).alias("own"))
-    asked = revisits.join(matched, "record_id", "left").select(
-        "record_id", "own.*", F.col("match.record_id").alias("refers_to"),
-        F.when(F.col("match.record_id").isNull(), "no earlier response").when(F.col("match.agree"), "resolved")
+    matched = _latest_earlier(known, period).groupBy("key").agg(
+        F.max(F.struct("source.record_id", "source.key", agree.alias("agree"))).alias("match"))
+    revisits = known.where("kind = 'revisit'").groupBy("key").agg(F.first(F.struct("record_id", "address", "captured_at", "headers")).alias("own"))
+    asked = revisits.join(matched, "key", "left").select(
+        "own.*", F.col("match.record_id").alias("refers_to"), F.col("match.key").alias("source"),
+        F.when(F.col("match.key").isNull(), "no earlier response").when(F.col("match.agree"), "resolved")
         .otherwise("validators differ").alias("outcome"))
-    stored = captures.where("kind = 'response'").groupBy("record_id").agg(F.first(F.struct(headers.alias("headers"), "body")).alias("stored")).select(
-        F.col("record_id").alias("refers_to"), "stored")
+    stored = captures.where("kind = 'response'").groupBy(_key().alias("source")).agg(F.first(F.struct(headers.alias("headers"), "body")).alias("stored"))
     resolved = F.col("outcome") == "resolved"
-    return asked.join(stored, "refers_to", "left").select(
+    return asked.join(stored, "source", "left").select(
         "record_id", "address", "captured_at", "refers_to", "outcome",
         F.when(resolved, merged_headers(F.col("stored.headers"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"),
         F.when(resolved, F.col("stored.body")).alias("body"))
