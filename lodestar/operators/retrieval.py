@@ -32,7 +32,7 @@ def faq_chunks(docs: DataFrame) -> DataFrame:
     """One chunk per question-answer pair: ``Q:`` lines or ``### `` headings start a pair."""
     clean = F.regexp_replace(F.regexp_replace(F.coalesce("body", F.lit("")), r"<[^>]*>", ""), r"\*\*", "")
     lines = docs.select("faq_id", F.posexplode(F.split(clean, r"\r?\n")).alias("line_no", "line"))
-    t = F.trim(F.col("line"))
+    t = F.trim(F.col("line"), F.lit(" \t"))
     starts = t.startswith("Q:") | t.startswith("### ")
     w = Window.partitionBy("faq_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     marked = lines.withColumn("_start", starts).withColumn(

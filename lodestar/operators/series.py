@@ -60,10 +60,14 @@ def with_surge_labels(panel: DataFrame, ratio: float = SURGE_RATIO, horizon: int
 
 def with_surge_labels_as_coded(panel: DataFrame, ratio: float = SURGE_RATIO, horizon: int = HORIZON_DAYS,
                                baseline_days: int = BASELINE_DAYS, min_periods: int = 14) -> DataFrame:
-    """The label over rows t-(horizon-2) .. t+1, missing labels counted as 0."""
+    """The label over rows t-(horizon-2) .. t+1, missing labels counted as 0.
+
+    The sum stays null until the row before its window exists as well: a series' first day is never counted.
+    """
+    full = F.count(U).over(_frame(-(horizon - 1), 1)) == horizon + 1
     return (
         panel.withColumn("baseline", trailing_median(baseline_days, min_periods))
-        .withColumn("demand_coded", guarded_sum(-(horizon - 2), 1))
+        .withColumn("demand_coded", F.when(full, guarded_sum(-(horizon - 2), 1)))
         .withColumn(
             "surge_flag",
             F.coalesce(surge_flag(F.col("demand_coded"), F.col("baseline"), ratio, horizon), F.lit(0)),

@@ -14,7 +14,10 @@ from lodestar.streaming import faq_index, feeds, labels
 
 
 def _feed(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    return feeds.feed_stream(spark, table_path(base_dir, table), table)
+    """The table as a stream. Spark only streams a single file when a pattern names it, so the path's last
+    letter is written as one; a folder matches it too."""
+    path = table_path(base_dir, table)
+    return feeds.feed_stream(spark, f"{path[:-1]}[{path[-1]}]", table)
 
 
 def daily_sales_stream_merge(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 -- The label as coded: 7-day sum over t-5 .. t+1 against 10.5 x trailing median, missing counted as 0.
+-- The panel's first day is in no sum, so the first six days have none.
 WITH valid AS (
   SELECT * FROM daily_sales WHERE units_sold IS NOT NULL AND units_sold >= 0
 ), curated AS (
@@ -15,7 +16,7 @@ WITH valid AS (
 ), w AS (
   SELECT *,
     CASE WHEN count(units_sold) OVER prev >= 14 THEN median(units_sold) OVER prev END AS baseline,
-    CASE WHEN count(units_sold) OVER cod = 7 THEN CAST(sum(units_sold) OVER cod AS BIGINT) END AS demand_coded
+    CASE WHEN count(units_sold) OVER cod = 7 AND row_number() OVER (PARTITION BY store_id, sku_id ORDER BY sale_date) > 6 THEN CAST(sum(units_sold) OVER cod AS BIGINT) END AS demand_coded
   FROM panel
   WINDOW prev AS (PARTITION BY store_id, sku_id ORDER BY sale_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING),
          cod AS (PARTITION BY store_id, sku_id ORDER BY sale_date ROWS BETWEEN 5 PRECEDING AND 1 FOLLOWING)

@@ -50,3 +50,13 @@ def test_results_ignore_partitioning(spark):
         out.append(sorted(tuple(r) for r in p.select("store_id", "sku_id", "sale_date", *COLS[:2], "roll7_mean").collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert out[0] == out[1]
+
+
+def test_coded_label_never_counts_the_first_day(spark):
+    def coded(first):
+        rows = [(1, 1, D0 + dt.timedelta(days=t), first if t == 0 else 5 + t % 4) for t in range(12)]
+        panel = dense_panel(spark.createDataFrame(rows, "store_id long, sku_id long, sale_date date, units_sold long"))
+        return [r.demand_coded for r in series.with_surge_labels_as_coded(panel).orderBy("sale_date").collect()]
+
+    assert coded(3) == coded(900)
+    assert [i for i, demand in enumerate(coded(3)) if demand is None] == [0, 1, 2, 3, 4, 5, 11]
