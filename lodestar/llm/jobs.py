@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import chat, decontaminate, html_text, mixing, near_copies, quality, reshard, secrets
+from lodestar.llm import chat, decontaminate, html_text, language, mixing, near_copies, quality, reshard, secrets
 from lodestar.llm import toxicity as toxic_words
 from lodestar.sources.tables import table_path
 
@@ -101,3 +101,12 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("found.items"), ","), 256).alias("items_sha256"),
         decontaminate.contaminated().alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, ``und`` without letters. A fifth of the ids is held out: their labels teach nothing."""
+    docs = _read(spark, base_dir, "documents", "doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    models = language.fit_models(docs.where(~held_out).select("text", "lang"))
+    found = language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), models)
+    return found.select("row.*", F.coalesce("language", F.lit("und")).alias("lang_pred"), "score", "rejected")
