@@ -1,6 +1,7 @@
 """Plain-Python statements of what the corpus operations return, for small inputs."""
 
 import hashlib
+import heapq
 import re
 
 import xxhash
@@ -85,3 +86,58 @@ def benchmark_overlap(texts, items, window=13):
         digest = hashlib.sha256(",".join(sorted(seen)).encode()).hexdigest()
         out.append((len(found), len(hit), len(seen), digest, bool(hit) and 20 * len(hit) >= len(found)))
     return out
+
+
+def repaired(rows):
+    """Faults, cost, edits and repaired lines of one conversation of (turn, role, text): cheapest path over all edits."""
+    blank = "\x20\x09-\x0D"
+    rows = sorted(((t, r or "", x or "") for t, r, x in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2]))
+    numbers = [r[0] for r in rows if r[0] is not None]
+    gaps = max(numbers) - min(numbers) + 1 - len(set(numbers)) if numbers else 0
+    seen, faults = set(), []
+    for _, role, text in rows:
+        body = re.sub(f"[{blank}]+$", "", text)
+        faults.append("blank" if not body else "duplicate" if (role, text) in seen else "truncated" if body[-1] not in ".!?" else "")
+        seen.add((role, text))
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:]))
+    queue, done = [(0, "", 0, "", ())], set()
+    while True:
+        cost, edits, at, last, lines = heapq.heappop(queue)
+        if at == len(rows) and last in ("", "a"):
+            counts = [faults.count(f) for f in ("blank", "duplicate", "truncated")]
+            return gaps, *counts, illegal, cost, edits, hashlib.sha256("\n".join(lines).encode()).hexdigest()
+        if (at, last) in done:
+            continue
+        done.add((at, last))
+        role = "assistant" if last == "u" else "user"
+        heapq.heappush(queue, (cost + 5, edits + "I", at, role[0], (*lines, f"{role}:")))
+        if at < len(rows):
+            _, own, text = rows[at]
+            heapq.heappush(queue, (cost + 2, edits + "D", at + 1, last, lines))
+            if faults[at] in ("", "truncated"):
+                more = 5 * (faults[at] == "truncated")
+                if own[:1] == role[0] or (not last and own[:1] == "s"):
+                    heapq.heappush(queue, (cost + more, edits + "K", at + 1, own[0], (*lines, f"{own}:{text}")))
+                heapq.heappush(queue, (cost + more + 1, edits + "R", at + 1, role[0], (*lines, f"{role}:{text}")))
+
+
+def spelling_groups(counts, least=3, letters=5):
+    """(word, form, root, n, n_near, form_n) of words that become equal when one letter is left out or put in."""
+    words = {w: n for w, n in counts.items() if n >= least and len(w) >= letters}
+
+    def one_edit(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        a, b = sorted((a, b), key=len)
+        return len(b) - len(a) == 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+    near = {w: [o for o in words if one_edit(w, o)] for w in words}
+    form = {}
+    for w, others in near.items():
+        best = min(others, key=lambda o: (-words[o], o), default=None)
+        form[w] = best if best and words[best] >= 2 * words[w] else None
+
+    def root(w):
+        return root(form[w]) if form[w] else w
+
+    return {(w, form[w], root(w), words[w], len(near[w]), words.get(form[w])) for w in words}
