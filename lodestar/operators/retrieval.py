@@ -1,10 +1,10 @@
 """Batch FAQ retrieval: chunking, hashed term vectors, exact and approximate top-k,
 BM25 + vector fusion, re-ranking, context assembly and evaluation.
 
-Scoring is an inverted-index join: question and chunk vectors are exploded to their
-non-zero components and joined on the component, so only pairs that share a term are
-ever scored (a pair sharing none scores 0 and is never returned). The approximate search
-joins only the rarest components of each question. Per-question top-k
+Questions and chunks are dealt into tiles, and every pair of tiles is scored by one matrix
+product that only returns the best chunks of each question. So a vector is sent once for each tile of
+the other side, and no pair of a question and a chunk is ever a row. The approximate search
+looks up the rarest components of each question instead. Per-question top-k
 is a window with a rank limit, which Spark evaluates as a group limit before sorting.
 """
 
@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from lodestar.functions import text as tx
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DIMS = 256
+TILE = 2048  # vectors in one side of a matrix product
 RAREST = 6  # components per question that the approximate search looks up
 
 
@@ -57,13 +59,21 @@ def faq_chunks(docs: DataFrame) -> DataFrame:
 def with_vector(df: DataFrame, text_col: str, out: str = "vector") -> DataFrame:
     """Adds ``out``: 256 hashed term counts (MD5 bucket of each token), unit length.
 
-    Lambdas only read their own arguments; whole-row values reach them as arguments
-    (evaluated once per row), never as outer references evaluated per element.
+    Buckets are split into 16 groups before they are counted, so a token is looked at 32
+    times and not once for each of the 256 components. Lambdas only read their own arguments; whole-row
+    values reach them as arguments (evaluated once per row), never as outer references evaluated per element.
     """
+    side = int(DIMS ** 0.5)
+
+    def count_buckets(buckets):
+        def group(high):
+            return F.transform(F.array(F.filter(buckets, lambda b: F.shiftright(b, 4) == high)), lambda mine: F.transform(
+                F.sequence(F.lit(0), F.lit(side - 1)), lambda low: F.size(F.filter(mine, lambda b: b.bitwiseAND(side - 1) == low)).cast("double")))[0]
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(side - 1)), group))
+
     buckets = F.transform(tx.word_tokens(text_col), lambda t: tx.md5_bucket(t, DIMS))
-    zero = F.array_repeat(F.lit(0.0), DIMS)
-    counts = F.aggregate(buckets, zero, lambda acc, b: F.transform(acc, lambda v, i: F.when(i == b, v + 1).otherwise(v)))
-    b = df.withColumn("_v", counts)
+    b = df.withColumn("_v", F.transform(F.array(buckets), count_buckets)[0])
     b = b.withColumn("_norm", F.sqrt(F.aggregate("_v", F.lit(0.0), lambda a, x: a + x * x)))
     vec = F.zip_with("_v", F.array_repeat(F.col("_norm"), DIMS),
                      lambda x, n: F.when(n > 0, x / n).otherwise(x))
@@ -82,20 +92,44 @@ def _components(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(*keys, F.posexplode("vector").alias("dim", "w")).where(F.col("w") != 0)
 
 
-def cosine_scores(qvec: DataFrame, cvec: DataFrame) -> DataFrame:
-    """(question_id, faq_id, pair_no, score) for every pair sharing a term.
+def _best_in_tile(questions: np.ndarray, chunks: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Question and chunk numbers and scores above 0 of each question's ``k`` best chunks; of equal ones the first."""
+    scores = questions @ chunks.T
+    exact = np.round(scores, 12)
+    last = max(len(chunks) - k, 0)
+    rows, columns = np.nonzero((exact >= np.partition(exact, last, axis=1)[:, last, None]) & (scores > 0))
+    order = np.lexsort((columns, -exact[rows, columns], rows))
+    rows, columns = rows[order], columns[order]
+    best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[best], columns[best], scores[rows[best], columns[best]]
 
-    Products are summed in component order, so equal vectors give equal scores.
-    """
-    q = _components(qvec, ["question_id"]).withColumnRenamed("w", "qw")
-    c = _components(cvec, ["faq_id", "pair_no"]).withColumnRenamed("w", "cw")
-    prods = q.join(c, "dim").groupBy("question_id", "faq_id", "pair_no").agg(
-        F.array_sort(F.collect_list(F.struct("dim", (F.col("qw") * F.col("cw")).alias("p")))).alias("_ps")
-    )
-    return prods.select(
-        "question_id", "faq_id", "pair_no",
-        F.aggregate("_ps", F.lit(0.0), lambda a, x: a + x["p"]).alias("score"),
-    )
+
+def tile_top_k(qvec: DataFrame, cvec: DataFrame, k: int, tile: int = TILE) -> DataFrame:
+    """(question_id, faq_id, pair_no, score): the best ``k`` chunks of each question within each tile of chunks."""
+    chunk_keys = ["faq_id", "pair_no"]
+    q_tiles, c_tiles = (1 + side.count() // tile for side in (qvec, cvec))
+
+    def dealt(side: DataFrame, key: list[str], mine: str, tiles: int, other: str, others: int) -> DataFrame:
+        return side.select(*key, F.col("vector").alias("values"), F.pmod(F.xxhash64(*key), F.lit(tiles)).alias(mine)).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
+
+    q = dealt(qvec, ["question_id"], "_q", q_tiles, "_c", c_tiles).groupBy("_q", "_c")
+    c = dealt(cvec, chunk_keys, "_c", c_tiles, "_q", q_tiles).groupBy("_q", "_c")
+    schema = qvec.select("question_id").schema
+    for field in [*cvec.select(*chunk_keys).schema, *cvec.selectExpr("1d as score").schema]:
+        schema = schema.add(field)
+
+    def run(questions: pa.Table, chunks: pa.Table) -> pa.Table:
+        chunks = chunks.sort_by([(key, "ascending") for key in chunk_keys])
+        if len(questions) and len(chunks):
+            sides = [pa.concat_arrays(t.column("values").chunks).flatten().to_numpy().reshape(len(t), -1) for t in (questions, chunks)]
+            rows, columns, scores = _best_in_tile(*sides, k)
+        else:
+            rows, columns, scores = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        found = [questions.column("question_id").take(pa.array(rows)), *(chunks.column(key).take(pa.array(columns)) for key in chunk_keys), pa.array(scores)]
+        return pa.table(found, names=["question_id", *chunk_keys, "score"])
+
+    return q.cogroup(c).applyInArrow(run, schema)
 
 
 def _rarest_components(qvec: DataFrame, cvec: DataFrame, most: int) -> DataFrame:
@@ -133,8 +167,7 @@ def cosine_top_k(qvec: DataFrame, cvec: DataFrame, k: int = 5, chunk_filter=None
     before scoring."""
     if chunk_filter is not None:
         cvec = cvec.where(chunk_filter)
-    s = cosine_scores(qvec, cvec).where(F.col("score") > 0)
-    return top_k(s, k).select("question_id", "rank", "faq_id", "pair_no", "score")
+    return top_k(tile_top_k(qvec, cvec, k), k).select("question_id", "rank", "faq_id", "pair_no", "score")
 
 
 def approx_top_k(qvec: DataFrame, cvec: DataFrame, k: int = 5, components: int = RAREST) -> DataFrame:
