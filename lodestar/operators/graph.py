@@ -1,24 +1,73 @@
-"""Entity co-mention graph over text chunks, and bounded multi-hop expansion.
+"""Which names are mentioned together, how they are connected, and what topics they form.
 
-An entity is a content word: a token of at least ``min_len`` characters found in at least two
-chunks. Two entities are linked when a chunk mentions both, and the link's weight is the number
-of such chunks.
+Names are marked in the text, found by a supplied function, or found as entities: words, and phrases of words that
+stand side by side much more often than chance would have it. Two names are linked when a text mentions both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import text as tx
 from lodestar.session import cut_lineage
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LIFT = 10.0  # times as often side by side as by chance
+TOGETHER = 5  # times side by side at least
+
+
+def bracketed_names(text: str) -> Column:
+    """Different names in double square brackets, in lower case and with single spaces; none for null."""
+    found = F.regexp_extract_all(F.col(text), F.lit(r"\[\[([^\[\]]*)\]\]"), 1)
+    tidy = F.transform(found, lambda name: F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " "))))
+    return F.coalesce(F.array_sort(F.array_distinct(F.filter(tidy, lambda name: name != ""))), F.array().cast("array<string>"))
+
+
+def words_and_phrases(chunks: DataFrame, key_cols: list[str], text_col: str = "text", lift: float = LIFT, together: int = TOGETHER) -> DataFrame:
+    """(chunk key..., term): words of each text, neighbours joined to one term where they belong together.
 
-def entity_mentions(chunks: DataFrame, key_cols: list[str], text_col: str = "text", min_len: int = 4) -> DataFrame:
-    """(chunk key..., entity): each entity once per chunk."""
-    toks = chunks.select(*key_cols, F.explode(F.array_distinct(tx.word_tokens(text_col))).alias("entity")).where(
-        F.length("entity") >= min_len
-    ).distinct()
+    Two words belong together if they stand side by side ``together`` times or more and ``lift`` times as often as their own
+    frequencies suggest. Longer phrases are chains of such pairs. Punctuation separates.
+    """
+    parts = chunks.select(*key_cols, F.posexplode(F.split(text_col, r"[^\p{L}\p{N}\s'’-]+")).alias("_part", "_text"))
+    words = cut_lineage(parts.select(*key_cols, "_part", F.posexplode(tx.word_tokens("_text")).alias("_at", "word")))
+    place = Window.partitionBy(*key_cols, "_part").orderBy("_at")
+    pairs = words.withColumn("before", F.lag("word").over(place))
+    seen = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    total = words.count()
+    usual = F.col("n") * F.col("before_n") / F.lit(float(max(total, 1)))
+    phrases = (
+        pairs.where("before is not null").groupBy("before", "word").agg(F.count(F.lit(1)).alias("pairs")).where(F.col("pairs") >= together)
+        .join(seen, "word").join(seen.toDF("before", "before_n"), "before").where(F.col("pairs") >= lift * usual)
+        .select("before", "word", F.lit(1).alias("joined")))
+    runs = pairs.join(phrases, ["before", "word"], "left").withColumn(
+        "run", F.sum(F.when(F.col("joined").isNull(), 1).otherwise(0)).over(place))
+    return runs.groupBy(*key_cols, "_part", "run").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("_at", "word")))["word"], " ").alias("term")).select(*key_cols, "term")
+
+
+def entity_mentions(chunks: DataFrame, key_cols: list[str], text_col: str = "text", min_len: int = 4,
+                    extract: Callable[[str], list[str]] | None = None) -> DataFrame:
+    """(chunk key..., entity): each entity once per chunk, if two chunks or more have it.
+
+    Entities are the terms of ``min_len`` characters or more, or what ``extract`` finds in a text.
+    """
+    if extract is None:
+        terms = words_and_phrases(chunks, key_cols, text_col).withColumnRenamed("term", "entity").where(F.length("entity") >= min_len)
+    else:
+        @F.pandas_udf("array<string>")
+        def found(texts: pd.Series) -> pd.Series:
+            return texts.map(lambda text: list(extract(text or "")))
+
+        terms = chunks.select(*key_cols, F.explode(found(text_col)).alias("entity")).where("entity <> ''")
+    toks = cut_lineage(terms.distinct())
     keep = toks.groupBy("entity").count().where("count >= 2")
     return toks.join(keep.select("entity"), "entity", "left_semi")
 
@@ -35,27 +84,57 @@ def entity_graph(mentions: DataFrame, key_cols: list[str]) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def multi_hop(edges: DataFrame, seeds: DataFrame, max_hops: int = 2, seed_key: str = "question_id") -> DataFrame:
-    """(seed_key, entity, hops): entities within ``max_hops`` of a seed's entities.
+def name_pairs(names: DataFrame, key: str = "names") -> DataFrame:
+    """The other columns of ``names`` with ``name_a`` and ``name_b``: every two of a row's sorted ``names``, the lesser first."""
+    others = [c for c in names.columns if c != key]
+    first = names.select(*others, key, F.posexplode(key).alias("_at", "name_a"))
+    return first.select(*others, "name_a", F.explode(F.slice(key, F.col("_at") + 2, F.size(key))).alias("name_b"))
+
+
+def connections(links: DataFrame, pairs: DataFrame, max_hops: int | None = None) -> DataFrame:
+    """Shortest chain of links between the two names of each pair.
+
+    ``links`` has ``name_a``, ``name_b`` and ``source``, the evidence for the link; the least source of a link counts. ``pairs`` has
+    ``name_a`` and ``name_b``, which differ. Returns the pairs that are connected, by ``max_hops`` links at most if given, with ``hops``, ``path`` (the names, both ends
+    included; of several chains the one that sorts first) and ``sources`` of its links.
 
-    Breadth-first: each hop joins the frontier to the edges and drops what the seed has
-    already reached (anti-join), so every entity is reported at its shortest distance.
+    The search goes out from both ends in turn, one link at a time, until they meet: each side only sees names
+    within half the distance. Every name reached keeps its first path, and a pair is dropped as soon as it is
+    connected or one end has no new names left.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both)
-    reached = cut_lineage(seeds.select(seed_key, "entity").distinct().withColumn("hops", F.lit(0)))
-    frontier = reached
-    for hop in range(1, max_hops + 1):
-        nxt = cut_lineage(
-            frontier.join(both, frontier["entity"] == both["src"])
-            .select(seed_key, F.col("dst").alias("entity"))
-            .distinct()
-            .join(reached.select(seed_key, "entity"), [seed_key, "entity"], "left_anti")
-            .withColumn("hops", F.lit(hop))
-        )
-        reached = reached.unionByName(nxt)
-        frontier = nxt
-    return reached.select(seed_key, "entity", F.col("hops").cast("int"))
+    once = links.groupBy("name_a", "name_b").agg(F.min("source").alias("source"))
+    both = cut_lineage(once.toDF("at", "next", "source").unionByName(once.toDF("next", "at", "source")).groupBy("at", "next").agg(F.min("source").alias("source")))
+    pair, no_sources = ["name_a", "name_b"], F.array().cast(f"array<{both.schema['source'].dataType.simpleString()}>")
+    known = pairs.select(*pair).distinct()
+    for end in pair:  # a name without links leads nowhere
+        known = known.join(both.select(F.col("at").alias(end)).distinct(), end, "left_semi")
+    known = cut_lineage(known.select(*pair))
+    fronts = [known.select(*pair, F.col(end).alias("at"), F.array(end).alias("path"), no_sources.alias("sources")) for end in pair]
+    reached = [front.select(*pair, "at") for front in fronts]
+    found, hops = None, 0
+    while max_hops is None or hops < max_hops:
+        side, hops = hops % 2, hops + 1
+        if side == 0:
+            path, sources = F.concat("path", F.array("next")), F.concat("sources", F.array("source"))
+        else:
+            path, sources = F.concat(F.array("next"), "path"), F.concat(F.array("source"), "sources")
+        steps = fronts[side].join(both, "at").select(*pair, F.col("next").alias("at"), F.struct(path.alias("path"), sources.alias("sources")).alias("way"))
+        front = cut_lineage(
+            steps.join(reached[side], [*pair, "at"], "left_anti").groupBy(*pair, "at").agg(F.min("way").alias("way")).select(*pair, "at", "way.*"))
+        ahead, behind = (front, fronts[1]) if side == 0 else (fronts[0], front)
+        whole = F.struct(
+            F.concat("path", F.slice("rest", 2, F.size("rest"))).alias("path"), F.concat("sources", "rest_sources").alias("sources"))
+        met = cut_lineage(
+            ahead.join(behind.toDF(*pair, "at", "rest", "rest_sources"), [*pair, "at"]).groupBy(*pair).agg(F.min(whole).alias("way"))
+            .select(*pair, F.lit(hops).alias("hops"), "way.*"))
+        found = met if found is None else found.unionByName(met)
+        still = cut_lineage(front.select(*pair).distinct().join(met, pair, "left_anti"))
+        if still.isEmpty():
+            break
+        reached[side] = reached[side].unionByName(front.select(*pair, "at"))
+        fronts[side] = front.join(still, pair, "left_semi")
+        fronts[1 - side] = fronts[1 - side].join(still, pair, "left_semi")
+    return found
 
 
 def entity_topics(edges: DataFrame, mentions: DataFrame) -> DataFrame:

@@ -69,18 +69,21 @@ def entity_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.entity_graph(graph.entity_mentions(_chunks(spark, base_dir), keys), keys)
 
 
-def multi_hop(spark: SparkSession, base_dir: str, max_hops: int = 2) -> DataFrame:
-    """Entities reachable from each test question's entities within ``max_hops`` links."""
+def multi_hop(spark: SparkSession, base_dir: str, max_hops: int = 3) -> DataFrame:
+    """How the entities of each test question are connected: for every two of them the shortest chain of entities
+    mentioned together, within ``max_hops`` links, and a chunk behind each link."""
     keys = ["faq_id", "pair_no"]
-    chunks = _chunks(spark, base_dir)
-    mentions = graph.entity_mentions(chunks, keys)
-    edges = graph.entity_graph(mentions, keys)
-    vocab = mentions.select("entity").distinct()
-    q = _questions(spark, base_dir)
-    seeds = q.select("question_id", F.explode(retrieval.tx.word_tokens("question")).alias("entity")).join(
-        vocab, "entity", "left_semi"
-    )
-    return graph.multi_hop(edges, seeds, max_hops)
+    mentions = cut_lineage(graph.entity_mentions(_chunks(spark, base_dir), keys))
+    names = F.array_sort(F.collect_set("entity")).alias("names")
+    links = graph.name_pairs(mentions.groupBy(*keys).agg(names)).select("name_a", "name_b", F.struct(*keys).alias("source"))
+    words = retrieval.tx.word_tokens("question")
+    terms = F.concat(words, *(retrieval.tx.safe_ngrams(words, n) for n in (2, 3)))
+    asked = _questions(spark, base_dir).select("question_id", F.explode(F.array_distinct(terms)).alias("entity"))
+    asked = asked.join(mentions.select("entity").distinct(), "entity", "left_semi").groupBy("question_id").agg(names)
+    pairs = cut_lineage(graph.name_pairs(asked))
+    found = graph.connections(links, pairs, max_hops)
+    return pairs.join(found, ["name_a", "name_b"]).select(
+        "question_id", "name_a", "name_b", "hops", "path", F.col("sources").alias("chunks"))
 
 
 def faq_expanded_search(spark: SparkSession, base_dir: str, expand=None) -> DataFrame:

@@ -59,6 +59,8 @@ FAQ_QUESTIONS = _struct(
     ("question_id", L), ("question", S), ("expected_faq_id", L), ("expected_pair_no", I),
     ("asked_at", TS),
 )
+RESEARCH_NOTES = _struct(("note_id", L), ("body", S), ("written_at", TS))
+RESEARCH_QUESTIONS = _struct(("question_id", L), ("question", S), ("asked_at", TS))
 CHAT_TURNS = _struct(
     ("conv_id", L), ("turn_no", I), ("ts", TS), ("role", S), ("text", S), ("event", S),
     ("csat", I),
@@ -84,6 +86,8 @@ RAW = {
     "draft_posts": DRAFT_POSTS,
     "faq_entries": FAQ_ENTRIES,
     "faq_questions": FAQ_QUESTIONS,
+    "research_notes": RESEARCH_NOTES,
+    "research_questions": RESEARCH_QUESTIONS,
     "chat_turns": CHAT_TURNS,
     "clinic_slots": CLINIC_SLOTS,
     "bookings": BOOKINGS,

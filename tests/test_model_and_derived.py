@@ -121,7 +121,7 @@ def test_rerank_keeps_best_candidates(spark, data_dir):
         assert all(a["rerank_score"] >= b["rerank_score"] for a, b in zip(rows, rows[1:]))
 
 
-def test_entity_graph_and_hops_match_brute_force(spark):
+def test_entity_graph_matches_brute_force(spark):
     # made-up chunk texts
     texts = {
         (1, 1): "alpha bravo charlie delta", (1, 2): "alpha bravo echo", (2, 1): "charlie delta foxtrot",
@@ -146,17 +146,6 @@ def test_entity_graph_and_hops_match_brute_force(spark):
         for p in pairs:
             want[p] += 1
     assert edges == dict(want)
-    seeds = spark.createDataFrame([(7, "alpha")], "question_id long, entity string")
-    hops = {r["entity"]: r["hops"] for r in graph.multi_hop(graph.entity_graph(mentions, keys), seeds, 2).collect()}
-    adj = defaultdict(set)
-    for a, b in want:
-        adj[a].add(b)
-        adj[b].add(a)
-    dist, frontier = {"alpha": 0}, {"alpha"}
-    for h in (1, 2):
-        frontier = {n for f in frontier for n in adj[f] if n not in dist}
-        dist.update({n: h for n in frontier})
-    assert hops == dist
 
 
 def test_model_threshold_is_least_cost(spark, sf001):
