@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.geo import arc_km, unit_vector
-from lodestar.operators.spatial import pairs_within
+from lodestar.operators.spatial import pairs_within, points_in_rings
 from lodestar.session import cut_lineage
 
 RELEVANT_CATEGORIES = ("water", "battery", "medicine")  # products whose demand hazards lift
@@ -105,6 +105,32 @@ def event_impact_summary(events: DataFrame, exposure: DataFrame, sales: DataFram
     )
 
 
+# ------------------------------------------------------------------ published areas
+def current_areas(areas: DataFrame) -> DataFrame:
+    """(event_id, area): the latest published area of each event that is a ring of three different points or more, none of them missing."""
+    whole = ~F.exists("area", lambda p: p.isNull() | p["lat"].isNull() | p["lon"].isNull())
+    usable = areas.where(F.col("area").isNotNull()).where(whole & (F.size(F.array_distinct("area")) >= 3))
+    return usable.groupBy("event_id").agg(F.max_by("area", "published_at").alias("area"))
+
+
+def stores_in_areas(stores: DataFrame, events: DataFrame, areas: DataFrame) -> DataFrame:
+    """(event_id, store_id, event_start_date, event_end_date): stores inside the area of an event with known days."""
+    dated = events.where("event_end_date is not null").select("event_id", "event_start_date", "event_end_date")
+    return points_in_rings(store_points(stores), dated.join(current_areas(areas), "event_id")).select(
+        "event_id", "store_id", "event_start_date", "event_end_date")
+
+
+def area_uplift(labels: DataFrame, inside: DataFrame) -> DataFrame:
+    """Units of each series during an event in its store's area, against its usual demand on the event's first day."""
+    days = inside.select("event_id", "store_id", "event_start_date", F.explode(F.sequence("event_start_date", "event_end_date")).alias("sale_date"))
+    at_start = F.max(F.when(F.col("sale_date") == F.col("event_start_date"), F.col("baseline")))
+    sold = labels.join(days, ["store_id", "sale_date"]).groupBy("event_id", "store_id", "sku_id").agg(
+        F.count(F.lit(1)).cast("int").alias("days"), F.sum("units_sold").alias("units_sold"), at_start.alias("baseline"))
+    return sold.withColumn("usual_units", F.col("days") * F.col("baseline")).select(
+        "event_id", "store_id", "sku_id", "days", "units_sold", "usual_units",
+        F.try_divide("units_sold", "usual_units").alias("uplift"))
+
+
 # ------------------------------------------------------------------ alert features
 def active_severity_days(stores: DataFrame, events: DataFrame, radius_km: float = 500.0,
                          max_age_days: int = 7) -> DataFrame:

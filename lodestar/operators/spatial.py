@@ -7,7 +7,7 @@ within the radius, and the exact distance test keeps the true ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.geo import RadiusGrid, arc_km, unit_vector
@@ -55,3 +55,40 @@ def pairs_within(
     )
     joined = lk.join(rk, ["_band", "_cell"]).drop("_band", "_cell")
     return joined.withColumn(distance_col, arc_km(F.col("_from"), F.col("_to"))).drop("_from", "_to").where(F.col(distance_col) < F.lit(float(radius_km)))
+
+
+def inside_ring(ring: str, lat: str, lon: str) -> Column:
+    """Whether a point lies in or on the edge of the closed ring of points ``ring``, with edges straight in degrees.
+
+    A line from the point outwards crosses the ring an odd number of times. Direction and first point of the ring don't matter.
+    """
+    y, x = F.col(lat), F.col(lon)
+    after = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
+    edges = F.zip_with(ring, after, lambda a, b: F.struct(a["lat"].alias("y1"), a["lon"].alias("x1"), b["lat"].alias("y2"), b["lon"].alias("x2")))
+
+    def on_edge(e: Column) -> Column:
+        straight = (x - e["x1"]) * (e["y2"] - e["y1"]) == (y - e["y1"]) * (e["x2"] - e["x1"])
+        return straight & x.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"])) & y.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"]))
+
+    def crossed(e: Column) -> Column:
+        spans = (e["y1"] > y) != (e["y2"] > y)
+        return F.when(spans, x < e["x1"] + (y - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])).otherwise(False)
+
+    return F.exists(edges, on_edge) | (F.size(F.filter(edges, crossed)) % 2 == 1)
+
+
+def points_in_rings(points: DataFrame, rings: DataFrame, latlon: tuple[str, str] = ("store_lat", "store_lon"), ring: str = "area", degrees: float = 1.0) -> DataFrame:
+    """All pairs of a point and a ring around it, with the columns of both sides.
+
+    A ring is copied to the map cells of its bounding box, so only points in those cells are tested.
+    """
+    def cell(value: Column) -> Column:
+        return F.floor(value / degrees)
+
+    def cells(axis: str) -> Column:
+        values = F.transform(ring, lambda p: p[axis])
+        return F.explode(F.sequence(cell(F.array_min(values)), cell(F.array_max(values))))
+
+    placed = points.withColumns({"_row": cell(F.col(latlon[0])), "_column": cell(F.col(latlon[1]))})
+    spread = rings.withColumn("_row", cells("lat")).withColumn("_column", cells("lon"))
+    return placed.join(spread, ["_row", "_column"]).where(inside_ring(ring, *latlon)).drop("_row", "_column")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.dates import DAY_MICROS, utc_date
 from lodestar.operators import hazards, series
 from lodestar.operators.panel import SERIES, cluster_by_series, date_span, expand_days, lookup, series_day_maps
-from lodestar.session import job_dir, run_dir
+from lodestar.session import cut_lineage, job_dir, run_dir
 from lodestar.sources import curated as cur
 from lodestar.sources.sinks import write_snapshot
 from lodestar.sources.tables import read_raw
@@ -102,16 +102,18 @@ class RetailInputs:
 
 
 def panel_frame(inp: RetailInputs, *, sales_values=(), stock: bool = False, hazards_: bool = False,
-                dims: bool = False) -> DataFrame:
+                dims: bool = False, only: tuple[DataFrame, ...] = ()) -> DataFrame:
     """The dense panel, with per-day stock, hazard features and dimensions attached.
 
     Everything that is not per series and day is joined per series (one row per
     store-product, each carrying its day maps) before the days are expanded, so the
     joins move series, not panel rows. The panel keeps the (store, sku) clustering that
-    the window features need.
+    the window features need. ``only`` are tables of stores or products whose series are wanted.
     """
     start, end = inp.span
     s = series_day_maps(inp.sales_by_series(tuple(sales_values)), "sale_date", ["units_sold", *sales_values], "_sales")
+    for keys in only:
+        s = s.join(keys.distinct(), keys.columns, "left_semi")
     if inp.last_days is not None:  # series that sold nothing in these days belong to the panel, too
         s = inp.valid_sales().select(*SERIES).distinct().join(s, SERIES, "left")
     if stock:
@@ -377,3 +379,15 @@ def hazard_surge_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.groupBy("category", "exposed").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("surge_flag").cast("long").alias("n_surges")
     ).withColumn("surge_rate", F.col("n_surges") / F.col("n_rows"))
+
+
+def hazard_area_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more of each disaster-relevant product the stores inside a hazard's published area sold while it was active.
+
+    Only series of those stores and products are expanded to days.
+    """
+    inp = RetailInputs(spark, base_dir)
+    inside = cut_lineage(hazards.stores_in_areas(inp.stores, inp.events, inp.raw("hazard_areas")))
+    relevant = inp.skus.where(F.col("category").isin(*hazards.RELEVANT_CATEGORIES)).select("sku_id")
+    panel = panel_frame(inp, only=(inside.select("store_id"), relevant))
+    return hazards.area_uplift(series.with_surge_labels(panel), inside)

@@ -41,6 +41,7 @@ HAZARD_ALERTS = _struct(
     ("event_end_date", DT), ("alert_time", DT), ("event_lat", D), ("event_lon", D),
     ("severity", L), ("description", S),
 )
+HAZARD_AREAS = _struct(("event_id", L), ("published_at", TS), ("area", T.ArrayType(_struct(("lat", D), ("lon", D)))))
 SURGE_ALERT_LOG = _struct(
     ("store_id", L), ("sku_id", L), ("sale_date", DT), ("probability", D), ("alert", B), ("scored_at", TS),
 )
@@ -81,6 +82,7 @@ RAW = {
     "daily_sales": DAILY_SALES,
     "stock_levels": STOCK_LEVELS,
     "hazard_alerts": HAZARD_ALERTS,
+    "hazard_areas": HAZARD_AREAS,
     "surge_alert_log": SURGE_ALERT_LOG,
     "topic_sheet": TOPIC_SHEET,
     "draft_posts": DRAFT_POSTS,
