@@ -147,14 +147,16 @@ def binary_counts(pred: DataFrame, label: str = "label", prediction: str = "pred
 
 
 # ---------------------------------------------------------------- split and weights
-def time_split(frame: DataFrame, q: float = 0.75, date_col: str = "sale_date", embargo_days: int = 0) -> DataFrame:
+def time_split(frame: DataFrame, q: float = 0.75, date_col: str = "sale_date", embargo_days: int = 0,
+               cut: float | None = None) -> DataFrame:
     """Adds ``is_train``: date <= the interpolated ``q`` quantile of dates over rows.
 
     The exact percentile's buffer holds one count per distinct day, so it stays small
     however many rows there are. ``embargo_days`` drops test rows that close to the cutoff.
+    ``cut`` is the quantile, in days since 1970, where it is already known.
     """
     day = F.unix_date(F.col(date_col))
-    cut_value = frame.agg(F.percentile(day, F.lit(q)).alias("_cut")).first()["_cut"]
+    cut_value = frame.agg(F.percentile(day, F.lit(q)).alias("_cut")).first()["_cut"] if cut is None else cut
     out = frame.withColumn("is_train", day <= F.lit(cut_value))
     if embargo_days:
         out = out.where(F.col("is_train") | (day > F.lit(cut_value + embargo_days)))

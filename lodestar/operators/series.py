@@ -14,7 +14,7 @@ from lodestar.operators.panel import series_window
 
 U = "units_sold"
 SURGE_RATIO, HORIZON_DAYS = 1.5, 7  # a surge: more than 1.5 times the usual demand over a week
-BASELINE_DAYS = 28
+BASELINE_DAYS, BASELINE_MIN_DAYS = 28, 14
 
 
 def _frame(lo: int, hi: int):
@@ -49,7 +49,7 @@ def surge_flag(demand: Column, baseline: Column, ratio: float = SURGE_RATIO, hor
 
 
 def with_surge_labels(panel: DataFrame, ratio: float = SURGE_RATIO, horizon: int = HORIZON_DAYS,
-                      baseline_days: int = BASELINE_DAYS, min_periods: int = 14) -> DataFrame:
+                      baseline_days: int = BASELINE_DAYS, min_periods: int = BASELINE_MIN_DAYS) -> DataFrame:
     """Documented label: next ``horizon`` days of demand against the trailing median."""
     return (
         panel.withColumn("baseline", trailing_median(baseline_days, min_periods))
@@ -59,7 +59,7 @@ def with_surge_labels(panel: DataFrame, ratio: float = SURGE_RATIO, horizon: int
 
 
 def with_surge_labels_as_coded(panel: DataFrame, ratio: float = SURGE_RATIO, horizon: int = HORIZON_DAYS,
-                               baseline_days: int = BASELINE_DAYS, min_periods: int = 14) -> DataFrame:
+                               baseline_days: int = BASELINE_DAYS, min_periods: int = BASELINE_MIN_DAYS) -> DataFrame:
     """The label over rows t-(horizon-2) .. t+1, missing labels counted as 0.
 
     The sum stays null until the row before its window exists as well: a series' first day is never counted.

@@ -1,4 +1,4 @@
-"""Writing tables: plain Parquet snapshots and partition-wise replacement."""
+"""Writing plain Parquet snapshots."""
 
 from __future__ import annotations
 
@@ -18,16 +18,6 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,6 +1,6 @@
 """The stored FAQ chunk-and-vector index, built once and refreshed incrementally.
 
-Each document carries a fingerprint (SHA-256 of its body and update time). A refresh
+A table of documents keeps a fingerprint of each (SHA-256 of its body and update time), also of those without pairs. A refresh
 compares fingerprints and rewrites only the index buckets that hold a changed, new or
 removed document; the refreshed index equals a fresh build, and a refresh with no
 change writes nothing.
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import retrieval
-from lodestar.session import cut_lineage
-from lodestar.sources.sinks import path_exists, replace_partitions
+from lodestar.sources.versioned import read_table, replace_partitions, table_exists
 
 INDEX_COLUMNS = ["faq_id", "pair_no", "question", "answer", "vector", "updated_at"]
 
@@ -24,36 +23,28 @@ def _fingerprint(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def _index_rows(docs: DataFrame, buckets: int) -> DataFrame:
-    chunks = retrieval.faq_chunks(docs)
-    vec = retrieval.with_vector(chunks, "text")
-    meta = docs.select("faq_id", "updated_at").join(_fingerprint(docs, buckets), "faq_id")
-    return vec.join(meta, "faq_id").select(*INDEX_COLUMNS, "doc_hash", "_bucket")
+    vec = retrieval.with_vector(retrieval.faq_chunks(docs), "text")
+    meta = docs.select("faq_id", "updated_at", F.pmod("faq_id", F.lit(buckets)).alias("_bucket"))
+    return vec.join(meta, "faq_id").select(*INDEX_COLUMNS, "_bucket")
 
 
 def build_or_refresh(spark: SparkSession, docs: DataFrame, index_path: str, buckets: int = 16) -> DataFrame:
-    """Create the index at ``index_path``, or refresh it from the current ``docs``."""
-    if not path_exists(spark, index_path):
-        rows = _index_rows(docs, buckets)
-        rows.write.mode("overwrite").partitionBy("_bucket").parquet(index_path)
-        return read_index(spark, index_path)
-    stored = spark.read.parquet(index_path).select("faq_id", "doc_hash", "_bucket").distinct()
+    """Create the index at ``index_path``, or refresh it from the current ``docs``.
+
+    The fingerprints are written last: after a stop in between, the same buckets are simply done again.
+    """
+    chunks, documents = f"{index_path}/chunks", f"{index_path}/documents"
     now = _fingerprint(docs, buckets)
-    changed = now.join(stored, ["faq_id", "doc_hash", "_bucket"], "left_anti").select("_bucket").unionByName(
-        stored.join(now, ["faq_id", "doc_hash", "_bucket"], "left_anti").select("_bucket")
-    ).distinct()
-    touched = [r[0] for r in changed.collect()]  # at most ``buckets`` values
-    if touched:
-        in_play = docs.join(now.where(F.col("_bucket").isin(touched)).select("faq_id"), "faq_id", "left_semi")
-        fresh = cut_lineage(_index_rows(in_play, buckets))
-        replace_partitions(fresh, index_path, ["_bucket"])
-        # buckets whose documents were all removed have no fresh rows: empty them
-        emptied = set(touched) - {r[0] for r in fresh.select("_bucket").distinct().collect()}
-        for b in sorted(emptied):
-            spark.createDataFrame([], fresh.schema).drop("_bucket").write.mode("overwrite").parquet(
-                f"{index_path}/_bucket={b}"
-            )
+    stored = read_table(spark, documents) if table_exists(spark, documents) else now.limit(0)
+    same = ["faq_id", "doc_hash", "_bucket"]
+    changed = now.join(stored, same, "left_anti").select("_bucket").unionByName(stored.join(now, same, "left_anti").select("_bucket"))
+    touched = [r[0] for r in changed.distinct().collect()]  # at most ``buckets`` values
+    if touched or not table_exists(spark, chunks):
+        in_play, gone = F.pmod("faq_id", F.lit(buckets)).isin(touched), spark.createDataFrame([(b,) for b in touched], "_bucket long")
+        replace_partitions(_index_rows(docs.where(in_play), buckets), chunks, ["_bucket"], emptied=gone)
+        replace_partitions(now.where(in_play), documents, ["_bucket"], emptied=gone)
     return read_index(spark, index_path)
 
 
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
-    return spark.read.parquet(index_path).select(*INDEX_COLUMNS)
+    return read_table(spark, f"{index_path}/chunks").select(*INDEX_COLUMNS)

@@ -9,7 +9,7 @@ from lodestar import schemas
 from lodestar.functions.dates import utc_date
 from lodestar.operators import assistant
 from lodestar.sources import curated as cur
-from lodestar.sources.sinks import replace_partitions
+from lodestar.sources.versioned import read_table, replace_partitions
 from lodestar.streaming.merge import run_stream, upsert
 
 
@@ -70,7 +70,7 @@ def merge_sales_stream(spark: SparkSession, stream: DataFrame, table_path: str,
 
 
 def curated_sales_table(spark: SparkSession, table_path: str) -> DataFrame:
-    t = spark.read.parquet(table_path)
+    t = read_table(spark, table_path)
     return cur.with_recomputed_revenue(t).select(*cur.SALES_COLUMNS)
 
 
@@ -92,7 +92,7 @@ def merge_hazard_stream(spark: SparkSession, stream: DataFrame, table_path: str,
                lambda rows: cur.latest_per_key(rows, ["event_id"], "issued_at", [*cur.HAZARD_COLUMNS, "_bucket"]))
 
     run_stream(stream, handle, checkpoint)
-    return spark.read.parquet(table_path).select(*cur.HAZARD_COLUMNS)
+    return read_table(spark, table_path).select(*cur.HAZARD_COLUMNS)
 
 
 # ---------------------------------------------------------------- conversations
@@ -120,7 +120,7 @@ def merge_conversation_stream(spark: SparkSession, stream: DataFrame, state_path
         )
         parts = upsert(spark, state_path, convs, "_bucket", combine)
         if parts:
-            state = spark.read.parquet(state_path).where(F.col("_bucket").isin(parts))
+            state = read_table(spark, state_path).where(F.col("_bucket").isin(parts))
             per_bucket = state.groupBy("_bucket", utc_date("started_at").alias("day")).agg(
                     F.count(F.lit(1)).alias("conversations"),
                     F.sum("confirmed").cast("long").alias("confirmed"),
@@ -134,7 +134,7 @@ def merge_conversation_stream(spark: SparkSession, stream: DataFrame, state_path
 
 
 def daily_totals(spark: SparkSession, daily_path: str) -> DataFrame:
-    return spark.read.parquet(daily_path).groupBy("day").agg(
+    return read_table(spark, daily_path).groupBy("day").agg(
         F.sum("conversations").cast("long").alias("conversations"),
         F.sum("confirmed").cast("long").alias("confirmed"),
         F.sum("handoffs").cast("long").alias("handoffs"),

@@ -20,7 +20,7 @@ from lodestar.operators import series
 from lodestar.operators.panel import SERIES, dense_panel
 from lodestar.session import cut_lineage
 from lodestar.sources import curated as cur
-from lodestar.sources.sinks import path_exists, replace_partitions
+from lodestar.sources.versioned import read_table, replace_partitions, table_exists
 from lodestar.streaming.feeds import curated_sales_table, merge_sales_batch
 from lodestar.streaming.merge import run_stream
 
@@ -30,7 +30,7 @@ CONTEXT = 28 + 7  # rows needed around a recomputed day (trailing median, forwar
 
 
 def _span(spark: SparkSession, table_path: str) -> tuple[dt.date, dt.date]:
-    row = spark.read.parquet(table_path).agg(F.min("sale_date"), F.max("sale_date")).first()
+    row = read_table(spark, table_path).agg(F.min("sale_date"), F.max("sale_date")).first()
     return row[0], row[1]
 
 
@@ -46,7 +46,7 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
         valid = batch.where(~bad)
         # What the labels were built for, not what the sales table holds: after a stop between
         # the two writes the replayed batch still sees the new days and series.
-        had_labels = path_exists(spark, labels_path)
+        had_labels = table_exists(spark, labels_path)
         old_span = _span(spark, labels_path) if had_labels else None
         if not merge_sales_batch(spark, sales_path, valid, store_buckets):
             return
@@ -55,11 +55,11 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
         changed = valid.select(*SERIES, "sale_date").distinct()
         new_series = changed.select(*SERIES).distinct()
         if had_labels:  # every labelled series has a row on the last day
-            known = spark.read.parquet(labels_path).where(F.col("sale_date") == F.lit(old_span[1])).select(*SERIES)
+            known = read_table(spark, labels_path).where(F.col("sale_date") == F.lit(old_span[1])).select(*SERIES)
             new_series = new_series.join(known, SERIES, "left_anti")
         if not had_labels or span[0] != old_span[0] or not new_series.isEmpty():
             # the whole panel changes shape: rebuild every label
-            _labels(curated, span).write.mode("overwrite").partitionBy("sale_date").parquet(labels_path)
+            replace_partitions(_labels(curated, span), labels_path, ["sale_date"], whole=True)
             return
         # series-day windows in play
         windows = changed.groupBy(*SERIES).agg(
@@ -72,7 +72,9 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
             )
             windows = windows.unionByName(tail).groupBy(*SERIES).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
         windows = cut_lineage(windows)
-        ctx = curated.join(windows, SERIES).where(
+        lo_all, hi_all = windows.agg(F.min("lo"), F.max("hi")).first()
+        near = F.col("sale_date").between(*(F.lit(day) for day in (lo_all - dt.timedelta(CONTEXT), hi_all + dt.timedelta(CONTEXT))))
+        ctx = curated.where(near).join(windows, SERIES).where(  # reads the partitions of these days only
             F.col("sale_date").between(F.date_sub("lo", CONTEXT), F.date_add("hi", CONTEXT))
         ).select(*cur.SALES_COLUMNS)
         # a series that sold nothing around its window still has labels there: it enters with a day without sales
@@ -83,13 +85,12 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
         fresh = fresh.select(*LABEL_COLUMNS)
         # The recomputed frame covers only dates near the windows, but its panel spans
         # the whole table; rows outside a series' window are dropped above.
-        lo_all, hi_all = windows.agg(F.min("lo"), F.max("hi")).first()
         lo_all, hi_all = max(lo_all, span[0]), min(hi_all, span[1])
-        kept = spark.read.parquet(labels_path).where(F.col("sale_date").between(F.lit(lo_all), F.lit(hi_all)))
+        kept = read_table(spark, labels_path).where(F.col("sale_date").between(F.lit(lo_all), F.lit(hi_all)))
         kept = kept.join(windows, SERIES, "left").where(
             F.col("lo").isNull() | ~F.col("sale_date").between(F.col("lo"), F.col("hi"))
         ).select(*LABEL_COLUMNS)
-        replace_partitions(cut_lineage(kept.unionByName(fresh)), labels_path, ["sale_date"])
+        replace_partitions(kept.unionByName(fresh), labels_path, ["sale_date"])
 
     return handle
 
@@ -97,4 +98,4 @@ def label_batch_handler(spark: SparkSession, sales_path: str, labels_path: str,
 def incremental_surge_labels(spark: SparkSession, stream: DataFrame, sales_path: str, labels_path: str,
                              quarantine_path: str, checkpoint: str, store_buckets: int = 1) -> DataFrame:
     run_stream(stream, label_batch_handler(spark, sales_path, labels_path, quarantine_path, store_buckets), checkpoint)
-    return spark.read.parquet(labels_path).select(*LABEL_COLUMNS)
+    return read_table(spark, labels_path).select(*LABEL_COLUMNS)

@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.session import cut_lineage
-from lodestar.sources.sinks import path_exists, replace_partitions
+from lodestar.sources.versioned import read_table, replace_partitions, table_exists
 
 
 def touched_partitions(updates: DataFrame, partition_cols: list[str]) -> list[tuple]:
@@ -22,16 +21,15 @@ def upsert(spark: SparkSession, table_path: str, updates: DataFrame, partition_c
     ``combine(current rows of those partitions ∪ updates)``.
 
     ``combine`` must be idempotent and order-free (e.g. latest version per key), which
-    makes replays harmless. The merged rows are materialised before the overwrite, so
-    the write never reads the files it replaces. Returns the touched partition values
-    (plain values for one partition column, tuples for several).
+    makes replays harmless. All partitions change at once, after they have been written. Returns the
+    touched partition values (plain values for one partition column, tuples for several).
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     parts = touched_partitions(updates, cols)
     if not parts:
         return []
-    if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
+    if table_exists(spark, table_path):
+        current = read_table(spark, table_path)
         for k, c in enumerate(cols):  # prunes to a superset of the touched partitions
             current = current.where(F.col(c).isin(sorted({p[k] for p in parts})))
         if len(cols) > 1:
@@ -39,11 +37,9 @@ def upsert(spark: SparkSession, table_path: str, updates: DataFrame, partition_c
             # one row per touched partition: bounded by the partitions of one batch
             current = current.join(F.broadcast(touched), cols, "left_semi")
         merged = combine(current.select(*updates.columns).unionByName(updates)).select(*updates.columns)
-        merged = cut_lineage(merged)
     else:
         merged = combine(updates).select(*updates.columns)
-    # one task per touched partition, so each partition is rewritten as one file
-    replace_partitions(merged.repartition(*cols), table_path, cols)
+    replace_partitions(merged, table_path, cols)
     return [p[0] for p in parts] if len(cols) == 1 else parts
 
 

@@ -9,6 +9,7 @@ import pytest
 from lodestar.plans import retail, streams
 from lodestar.sources.curated import curate_sales
 from lodestar.sources.tables import read_raw
+from lodestar.sources.versioned import read_table
 from tests.oracle import assert_same, duck, sql_for
 from lodestar.streaming import feeds, labels
 
@@ -114,7 +115,7 @@ def test_labels_survive_a_silent_series_new_days_and_a_stop_between_writes(spark
         handle(frames[1], 1)
         want = retail.surge_labels(spark, base)
         key = ["store_id", "sku_id", "sale_date"]
-        assert _rows(spark.read.parquet(out).select(*want.columns), key) == _rows(want, key)
+        assert _rows(read_table(spark, out).select(*want.columns), key) == _rows(want, key)
 
 
 def test_stream_job_reads_folders_and_carries_on(spark, data_dir):
