@@ -5,13 +5,14 @@ punctuated blocks; those of menus and teasers carry short ones. Per page, text l
 punctuation are averaged by path, smoothed over paths below the same element, fused into one
 value, and compared with the best path's. Lists of links lose value, an ``article`` or ``main``
 element adds some. Elements with the name of a region (navigation, adverts, comments and so on) lose
-value too: the less else the name says, the more. Only regions by tag are out from the start.
+value too: the less else the name says, the more. Forms and readers' comments lose nearly all, however long
+they are, unless they are wrapped around the page's title. Only regions by tag are out from the start.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -32,16 +33,19 @@ _TOKEN = re.compile(
     # a quote opens a value only right after "=", anywhere else it is a letter like any other
     r"""|<(/?)([a-zA-Z][^\s/>]*+)(?=[^>]*+>)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>"""
     r"|([^<]++|<)", re.S | re.I)
+_LOOSE = re.compile(r"<()(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>|([^<]++|<)")  # for pages with an unclosed quote
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+_HEAD = {"base", "link", "meta"}  # every other tag, or text, ends an open head
 _OUTSIDE = {"head", "nav", "footer", "aside", "button", "dialog", "menu"}
 _REGION = re.compile(
     r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|nav\w*|menu|breadcrumbs?"
     r"|header|masthead|footer|sidebar|aside|widget|related|recommended|share|social|newsletter|subscribe|signup|login|search"
-    r"|form|comments?|replies|disqus|copyright|pagination|pager", re.I)
+    r"|form|copyright|pagination|pager", re.I)
+_REMARKS = re.compile(r"comments?(?:list|area|section|thread|form|box|body)?|repl(?:y|ies)|respond|disqus", re.I)
 _MARKS = re.compile(r"[.,;:!?…。，！？]")
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "main", "div", "body", "blockquote", "td", "th"}
@@ -59,6 +63,7 @@ class Element:
     weight: float  # share of its value that an element keeps by its names; 0 in regions that are never content
     titled: tuple[str, float] = ("", 1.0)  # its id, and the weight if that only repeats the title
     size: int = 0  # characters of text, those in links, and those of strong blocks
+    titles: int = 0  # main headings and main elements
     linked: int = 0
     strong: int = 0
     blocks: int = 0
@@ -76,17 +81,37 @@ def _slug(text: str) -> str:
 
 
 def name_weight(names: list[str]) -> float:
-    """Share of the words that don't name a region, in the name where it is least."""
+    """Share of the words that don't name a region, in the name where it is least; hardly any for readers' comments."""
     words = [re.split("[_-]+", name.strip("_-")) for name in names]
+    if any(_REMARKS.fullmatch(w) for each in words for w in each):
+        return REGION
     return max(REGION, min((sum(not _REGION.fullmatch(w) for w in each) / len(each) for each in words), default=1.0))
 
 
+def _tokens(html: str) -> Iterator[re.Match]:
+    """Tags and text of ``html``.
+
+    A tag that never ends, for want of a closing quote or bracket, would be sought to the end of the page again at every
+    bracket. From the first such tag on, tags simply end at the next closing bracket, and what follows the last one is text.
+    """
+    for token in _TOKEN.finditer(html):
+        if token[0] == "<" and html[token.end():token.end() + 2].removeprefix("/")[:1].isalpha():
+            break
+        yield token
+    else:
+        return
+    last = html.rfind(">") + 1
+    yield from _LOOSE.finditer(html, token.start(), max(last, token.start()))
+    yield from re.compile("()()()()(.+)", re.S).finditer(html, max(last, token.start()))
+
+
 def blocks(html: str) -> tuple[list[Element], list[Block]]:
     """Elements of the page, the root first, and its blocks of text outside the regions that are
     never content, in page order."""
     elements = [Element("", -1, 0, False, 1.0)]
     paths: dict[tuple[int, str], int] = {}
     stack = [0]
+    still_open: Counter[str] = Counter()
     found: list[Block] = []
     pieces: list[str] = []
     linked = link = 0  # characters inside links, and the depth at which the open link began
@@ -105,17 +130,24 @@ def blocks(html: str) -> tuple[list[Element], list[Block]]:
 
     def close(tags: set[str], scopes: set[str]) -> None:
         nonlocal link
+        if not any(still_open[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             tag = elements[stack[depth]].tag
             if tag in tags:
+                still_open.subtract(elements[at].tag for at in stack[depth:])
                 del stack[depth:]
                 link = link if link <= depth else 0
                 return
             if tag in scopes:
                 return
 
-    for token in _TOKEN.finditer(html):
+    for token in _tokens(html):
         _, closing, tag, attributes, text = token.groups()
+        if elements[stack[-1]].tag == "head" and (text and text.strip() or tag and not closing and tag.lower() not in _HEAD):
+            pieces.clear()
+            still_open["head"] -= 1
+            stack.pop()
         if text:
             pieces.append(text)
             linked += len(text) if link else 0
@@ -145,8 +177,12 @@ def blocks(html: str) -> tuple[list[Element], list[Block]]:
                     element.titled = (
                         next((name for kind, name in names if kind == "id"), ""),
                         name_weight([name for kind, name in names if kind != "id"]))
+                if tag == "form":
+                    element.weight, element.titled = min(element.weight, REGION), ("", 1.0)
+                element.titles = tag in ("h1", "main")
                 elements.append(element)
                 stack.append(len(elements) - 1)
+                still_open[tag] += 1
     end_block()
     for block in found:
         elements[block.element].size += len(block.text)
@@ -156,8 +192,10 @@ def blocks(html: str) -> tuple[list[Element], list[Block]]:
         elements[element.parent].size += element.size
         elements[element.parent].linked += element.linked
         elements[element.parent].blocks += element.blocks
+        elements[element.parent].titles += element.titles
     for element in elements[1:]:
-        if element.weight and element.blocks > 1 and 2 * element.size > elements[0].size:
+        share = 0.5 if element.titles else 0.9 if not elements[0].titles else 1.0
+        if element.weight and element.blocks > 1 and element.size > share * elements[0].size:
             element.weight = 1.0  # no mere region, whatever its name
         element.weight = min(element.weight, elements[element.parent].weight)
     return elements, found
