@@ -8,6 +8,7 @@ and reads it back for the next stage, so a lost executor never costs more than o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.llm import decontaminate, jobs, mixing, near_copies, quality, reshard
 from lodestar.session import cut_lineage
@@ -17,17 +18,17 @@ MIXTURE = {"clean": 0.98, "toxic": 0.02}  # the quality rules have removed the n
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that no quality rule rejects."""
+    """Documents that no quality rule rejects. Null, empty and short texts are rejected."""
     return quality.keep_good(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-copy group."""
+    """One document of each near-copy group. A repeated row stays once."""
     return near_copies.keep_one_each(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents free of benchmark passages."""
+    """Documents free of benchmark passages. Null texts have none."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
     return decontaminate.drop_contaminated(docs, benchmark)
 
@@ -39,9 +40,13 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with the ``shard`` (0 to 15) they move to and the ``old_shard`` they lay in."""
+    """All documents with the ``shard`` (0 to 15) they move to and the ``old_shard`` they lay in.
+
+    Columns of these names that ``docs`` already has are replaced. Null texts count one byte.
+    """
     placed = reshard.reshard(docs, jobs.source_shard(), jobs.OLD_SHARDS, jobs.NEW_SHARDS)
-    return placed.select("row.*", "shard", "old_shard")
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "old_shard")]
+    return placed.select(*own, "shard", "old_shard")
 
 
 STAGES = [

@@ -151,6 +151,10 @@ def mix(
 
 
 def mixed_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], anchor: str, text: str = "text") -> DataFrame:
-    """``docs`` with every document repeated as often as the mixture asks, or left out."""
+    """``docs`` with every document repeated as often as the mixture asks, or left out.
+
+    A document that most likely belongs to the ``anchor`` domain always stays, even if its small share of another domain lowers its rate.
+    """
     mixture = mix(docs, labelled, weights, anchor, text)
-    return mixture.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    own = F.coalesce(F.col("shares")[anchor] > 0.5, F.lit(False)).cast("int")
+    return mixture.select("row", F.explode(F.array_repeat(F.lit(0), F.greatest("copies", own)))).select("row.*")

@@ -33,10 +33,6 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(_text(text), r"[\x20\x09-\x0D]+"), "")
 
 
-def n_words(text: str) -> Column:
-    return F.size(words(text)).cast("long")
-
-
 def word_chars(text: str) -> Column:
     """Code points that are not white space."""
     return F.length(_without(_text(text), BLANKS)).cast("long")
@@ -52,8 +48,8 @@ def n_dup_lines(text: str) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
-def n_repeat_words(text: str, span: int = SPAN) -> Column:
-    """Words inside ``span``-word windows that stand in the text twice or more.
+def n_repeat_words(split: Column, span: int = SPAN) -> Column:
+    """Words of ``split`` inside ``span``-word windows that stand in the text twice or more.
 
     Windows are compared by their 64-bit hash. Most texts repeat none, which a set of the
     hashes tells; only the others have their windows sorted to find the repeated ones.
@@ -81,17 +77,18 @@ def n_repeat_words(text: str, span: int = SPAN) -> Column:
             F.slice(windows, F.lit(1), F.size(w) - (span - 1)),
             lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), none).otherwise(covered(h))))
 
-    return let(F.transform(words(text), lambda w: F.xxhash64(w)), count).cast("long")
+    return let(F.transform(split, lambda w: F.xxhash64(w)), count).cast("long")
 
 
-def metrics(text: str = "text") -> dict[str, Column]:
-    """The counts that rules read, as expressions over the text column (null: empty text)."""
+def metrics(text: str = "text", split: Column | None = None) -> dict[str, Column]:
+    """The counts that rules read, as expressions over the text column (null: empty text) and its words, if they are already ``split``."""
+    split = words(text) if split is None else split
     return {
-        "n_words": n_words(text),
+        "n_words": F.size(split).cast("long"),
         "word_chars": word_chars(text),
         "n_symbols": n_symbols(text),
         "n_dup_lines": n_dup_lines(text),
-        "n_repeat_words": n_repeat_words(text),
+        "n_repeat_words": n_repeat_words(split),
         "n_lines": F.size(F.split(_text(text), "\n")).cast("long"),
         "n_shouts": F.regexp_count(_text(text), F.lit("[!?]{2}")).cast("long"),
     }
@@ -166,9 +163,10 @@ def _order(docs: DataFrame, text: str, sample_rows: int) -> list[str]:
 
 def keep_good(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``docs`` that no rule rejects. A null or empty text is too short; repeated rows are
-    judged alike; all columns stay as they are."""
+    judged alike; all columns stay as they are. A text is split into words once for all rules."""
     order = _order(docs, text, sample_rows)
-    return docs.where(first_rejection(order, default_rules(metrics(text))).isNull())
+    rejected_by = let(words(text), lambda split: first_rejection(order, default_rules(metrics(text, split))))
+    return docs.where(rejected_by.isNull())
 
 
 def quality_report(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
