@@ -28,9 +28,9 @@ def test_frame_edges(spark):
                .select("sale_date", "demand_coded"), "sale_date")
     got = _by_t(p)
     # t: baseline, forward, as coded, roll7_mean. The coded sum covers t-5 .. t+1 and
-    # exists once all seven days are in the panel, so from t = 5 on.
+    # never counts the first day, so it exists from t = 6 on.
     expected = {
-        4: (None, 63, None, None), 5: (None, 70, 28, None), 6: (None, 77, 35, None), 13: (None, 126, 84, 10),
+        4: (None, 63, None, None), 5: (None, 70, None, None), 6: (None, 77, 35, None), 13: (None, 126, 84, 10),
         14: (7.5, 133, 91, 11), 29: (15.5, 238, 196, 26), 32: (18.5, 259, 217, 29),
         33: (19.5, None, 224, 30), 39: (25.5, None, None, 36),
     }
