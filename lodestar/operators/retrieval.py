@@ -1,5 +1,5 @@
 """Batch FAQ retrieval: chunking, hashed term vectors, exact and approximate top-k,
-BM25 + vector fusion, re-ranking, context assembly and evaluation.
+fusion of rankings, re-ranking, context assembly and evaluation.
 
 Questions and chunks are dealt into tiles, and every pair of tiles is scored by one matrix
 product that only returns the best chunks of each question. So a vector is sent once for each tile of
@@ -221,27 +221,7 @@ def embed_with(df: DataFrame, text_col: str, encoder, out: str = "vector") -> Da
     return df.withColumn(out, encode(F.col(text_col)))
 
 
-# ---------------------------------------------------------------- keyword search and fusion
-def bm25_scores(questions: DataFrame, chunks: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """BM25 of every chunk sharing a term with the question (distinct question terms)."""
-    terms = chunks.select("faq_id", "pair_no", tx.word_tokens("text").alias("_t"))
-    lengths = terms.select("faq_id", "pair_no", F.size("_t").alias("len"))
-    stats = lengths.agg(F.count(F.lit(1)).alias("N"), F.avg("len").alias("avglen")).first()
-    n_chunks, avglen = stats["N"], stats["avglen"] or 0.0
-    tf = terms.select("faq_id", "pair_no", F.explode("_t").alias("term")).groupBy("faq_id", "pair_no", "term").agg(
-        F.count(F.lit(1)).alias("f")
-    )
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log(F.lit(1.0) + (F.lit(float(n_chunks)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    postings = tf.join(df, "term").join(lengths, ["faq_id", "pair_no"]).withColumn("idf", idf)
-    qterms = questions.select("question_id", F.explode(F.array_distinct(tx.word_tokens("question"))).alias("term"))
-    denom = F.col("f") + F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("len") / F.lit(float(avglen) or 1.0))
-    part = F.col("idf") * F.col("f") * F.lit(k1 + 1) / denom
-    return qterms.join(postings, "term").groupBy("question_id", "faq_id", "pair_no").agg(
-        F.array_sort(F.collect_list(F.struct("term", part.alias("p")))).alias("_ps")
-    ).select("question_id", "faq_id", "pair_no", F.aggregate("_ps", F.lit(0.0), lambda a, x: a + x["p"]).alias("score"))
-
-
+# ---------------------------------------------------------------- fusion and re-ranking
 def reciprocal_rank_fusion(lists: list[DataFrame], k: int = 5, c: int = 60) -> DataFrame:
     """Sum of 1 / (c + rank) over the ranked lists containing a chunk; best ``k`` per question."""
     parts = None
@@ -252,12 +232,6 @@ def reciprocal_rank_fusion(lists: list[DataFrame], k: int = 5, c: int = 60) -> D
     return top_k(fused, k, score="fused").select("question_id", "rank", "faq_id", "pair_no", "fused")
 
 
-def hybrid_search(questions: DataFrame, chunks: DataFrame, k: int = 5, depth: int = 20) -> DataFrame:
-    bm = top_k(bm25_scores(questions, chunks).where(F.col("score") > 0), depth)
-    vec = cosine_top_k(embed_questions(questions), embed_chunks(chunks), depth)
-    return reciprocal_rank_fusion([bm, vec], k)
-
-
 def rerank_with(candidates: DataFrame, questions: DataFrame, chunks: DataFrame, scorer, k: int = 5) -> DataFrame:
     """Re-order candidates with a caller-supplied pairwise scorer (e.g. a cross-encoder):
     ``scorer(list[str] questions, list[str] chunk texts) -> list[float]`` runs once per

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import answers, graph, retrieval
+from lodestar.operators import answers, graph, keywords, retrieval
 from lodestar.session import cut_lineage
 from lodestar.sources.tables import read_raw
 
@@ -43,13 +43,13 @@ def faq_top_k_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hybrid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retrieval.hybrid_search(_questions(spark, base_dir), _chunks(spark, base_dir))
+    return keywords.hybrid_search(_questions(spark, base_dir), _chunks(spark, base_dir))
 
 
 def rerank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hybrid candidates (top 20 fused) re-ordered by the pairwise score; best 5 kept."""
     q, c = _questions(spark, base_dir), _chunks(spark, base_dir)
-    candidates = retrieval.hybrid_search(q, c, k=20)
+    candidates = keywords.hybrid_search(q, c, k=20)
     return retrieval.rerank(candidates, q, c, k=5)
 
 
