@@ -4,14 +4,18 @@ A test item is cut into windows of consecutive words. The search looks at the la
 words under the current window position: a shift table says how far the window can move on
 before those two words could end up inside any test window, so most of a clean document is
 skipped. Where the shift is zero, the test windows ending in these two words and starting with
-the same first two are compared word by word.
+the same first two are compared word by word. The tables hold hashes and places in one list of words,
+not the windows themselves.
 """
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +24,7 @@ from pyspark.sql import types as T
 from lodestar.session import cut_lineage
 
 WINDOW = 13
-MAX_PATTERN_BYTES = 64 << 20
+MAX_PATTERN_BYTES = 16 << 20  # test texts of one pass; the tables made of them take about 14 times as much
 
 _LETTERS = bytes(range(0x30, 0x3A)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100))
 _FOLD = bytes(c if c in _LETTERS else c + 32 if 0x41 <= c <= 0x5A else 0x20 for c in range(256))
@@ -39,46 +43,63 @@ def fold_words(text: bytes | None) -> list[bytes]:
 
 
 class WindowSearch:
-    """Shift table and suffix buckets for test windows of one length."""
-
-    def __init__(self, windows: dict[tuple[bytes, ...], set[str]]):
-        self.length = len(next(iter(windows)))
-        self.block = min(2, self.length)
-        self.jump = self.length - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict = defaultdict(lambda: defaultdict(list))
-        for window, items in windows.items():
-            for end in range(self.block, self.length + 1):
-                key = window[end - self.block:end]
-                self.shift[key] = min(self.shift.get(key, self.jump), self.length - end)
-            self.buckets[window[-self.block:]][window[:self.block]].append((list(window), items))
-
-    def scan(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str]]]:
-        """First word, end and item ids of every occurrence, from left to right."""
-        length, block, jump, shift = self.length, self.block, self.jump, self.shift
+    """Shift table and sorted window hashes for the test windows of one length.
+
+    The shift table has 16 to 32 bytes for each pair of neighbouring words, found by the pair's hash. Pairs that share a
+    place only shorten a shift.
+    """
+
+    def __init__(self, length: int, items: list[tuple[str, list[bytes]]]):
+        self.length, self.block = length, min(2, length)
+        self.jump = length - self.block + 1
+        self.items = [item for item, _ in items]
+        self.words = [word for _, words in items for word in words]
+        self.first = array("q", np.cumsum([0, *(len(words) for _, words in items)]).tolist())
+        self.mask = (1 << (16 * len(self.words)).bit_length()) - 1
+        self.shift = bytearray([self.jump]) * (self.mask + 1)
+        hashes, places = array("q"), array("q")
+        for begin, stop in zip(self.first, self.first[1:]):
+            for end in range(begin + self.block, stop + 1):
+                at = hash(tuple(self.words[end - self.block:end])) & self.mask
+                self.shift[at] = min(self.shift[at], max(0, begin + length - end))
+            for start in range(begin, stop - length + 1):
+                hashes.append(self._hash(self.words, start, start + length))
+                places.append(start)
+        order = np.argsort(np.asarray(hashes), kind="stable")
+        self.hashes, self.places = (array("q", np.asarray(a)[order].tobytes()) for a in (hashes, places))
+
+    def _hash(self, words: list[bytes], start: int, end: int) -> int:
+        return hash((*words[start:start + self.block], *words[end - self.block:end]))
+
+    def scan(self, words: list[bytes]) -> Iterator[tuple[int, int, str]]:
+        """First word, end and item id of every occurrence, from left to right."""
+        length, block, mask, shift = self.length, self.block, self.mask, self.shift
         end = length
         while end <= len(words):
-            suffix = tuple(words[end - block:end])
-            step = shift.get(suffix, jump)
+            step = shift[hash(tuple(words[end - block:end])) & mask]
             if step:
                 end += step
                 continue
             start = end - length
-            for window, items in self.buckets[suffix].get(tuple(words[start:start + block]), ()):
-                if words[start:end] == window:
-                    yield start, end, items
+            key = self._hash(words, start, end)
+            at = bisect_left(self.hashes, key)
+            while at < len(self.hashes) and self.hashes[at] == key:
+                place = self.places[at]
+                if words[start:end] == self.words[place:place + length]:
+                    yield start, end, self.items[bisect_right(self.first, place) - 1]
+                at += 1
             end += 1
 
 
 def build_searches(items: list[tuple[str, str]], window: int = WINDOW) -> list[WindowSearch]:
     """One search per window length: ``window`` words, or a whole item that is shorter."""
-    by_length: dict = defaultdict(lambda: defaultdict(set))
+    by_length: dict = defaultdict(list)
+    known: dict[bytes, bytes] = {}
     for item, text in items:
-        words = fold_words(text.encode())
-        width = min(window, len(words))
-        for start in range(len(words) - width + 1 if words else 0):
-            by_length[width][tuple(words[start:start + width])].add(item)
-    return [WindowSearch(windows) for _, windows in sorted(by_length.items())]
+        words = [known.setdefault(word, word) for word in fold_words(text.encode())]
+        if words:
+            by_length[min(window, len(words))].append((item, words))
+    return [WindowSearch(length, members) for length, members in sorted(by_length.items())]
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -107,7 +128,7 @@ def _search(docs: DataFrame, items: list[tuple[str, str]], text: str, window: in
                 for search in searches:
                     for first, end, hit in search.scan(words):
                         spans.append((first, end))
-                        ids |= hit
+                        ids.add(hit)
                 found.append({
                     "n_words": len(words), "items": sorted(ids),
                     "spans": [{"first": a, "end": b} for a, b in _merged(spans)],
@@ -132,7 +153,7 @@ def find_test_items(
 
     The test set is broadcast while its texts stay under ``max_pattern_bytes``; a larger one is
     cut into groups of items that fit, each searched in a pass of its own, and the spans of
-    all passes are merged.
+    all passes are merged. A worker's tables take about 14 times as much memory as the texts of one pass.
     """
     tests = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("string").alias("item"), F.col("text").alias("body"))
