@@ -8,6 +8,8 @@ ever compared with all others and long texts spread over many tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,7 +86,9 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.8, shingle: int = 5)
     Exact, by prefix filtering: with shingles of each post ordered by a global order
     (rarest first), two sets with Jaccard >= t must share one of the first
     ``n - ceil(t n) + 1`` shingles of each. Candidate pairs come from an equi-join on
-    those prefix shingles only; their exact Jaccard is then counted by joining shingles. Of posts
+    those prefix shingles only. Posts only meet others of about their length, which also splits the keys of frequent
+    shingles, and only where the shingles left after the shared one suffice for the threshold. The exact
+    Jaccard of the candidates is then counted by joining shingles. Of posts
     with the same body only the first is compared; its pairs hold for the others.
     """
     copies = posts.select("post_id", F.sha2("body", 256).alias("_body"))
@@ -103,13 +107,16 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.8, shingle: int = 5)
     )
     prefix = ranked.where(
         F.col("_r") <= F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - F.lit(1e-9)) + 1
-    ).select("post_id", "sh", "n")
-    a, b = prefix.alias("a"), prefix.alias("b")
+    ).withColumn("size", F.floor(F.log("n") / (1e-9 - math.log(threshold)))).select("post_id", "sh", "n", "_r", "size")
+    # sizes of a pair are equal or neighbours
+    a = prefix.withColumn("size", F.explode(F.array("size", F.col("size") + 1))).alias("a")
+    b = prefix.alias("b")
+    left = F.least(F.col("a.n") - F.col("a._r"), F.col("b.n") - F.col("b._r")) + 1
     cand = (
-        a.join(b, (F.col("a.sh") == F.col("b.sh")) & (F.col("a.post_id") < F.col("b.post_id")))
-        .where(
-            (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - F.lit(1e-9))
-        )
+        a.join(b, (F.col("a.sh") == F.col("b.sh")) & (F.col("a.size") == F.col("b.size"))
+               & (F.struct("a.n", "a.post_id") < F.struct("b.n", "b.post_id")))
+        .where(F.col("a.n") >= F.lit(threshold) * F.col("b.n") - F.lit(1e-9))
+        .where(left >= F.lit(threshold / (1 + threshold)) * (F.col("a.n") + F.col("b.n")) - F.lit(1e-9))
         .select(F.col("a.post_id").alias("post_a"), F.col("b.post_id").alias("post_b"),
                 F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
         .distinct()
