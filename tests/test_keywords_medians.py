@@ -38,9 +38,11 @@ def library(spark):
         chunks, "faq_id long, pair_no int, text string")
 
 
+@pytest.mark.parametrize("lookup_cost", [0, 10**9])
 @pytest.mark.parametrize("part", [4096, 50])
-def test_keyword_search_equals_scoring_every_chunk(library, monkeypatch, part):
+def test_keyword_search_equals_scoring_every_chunk(library, monkeypatch, part, lookup_cost):
     monkeypatch.setattr(keywords, "PART", part)
+    monkeypatch.setattr(keywords, "LOOKUP_COST", lookup_cost)
     questions, chunks, q, c = library
     got = {}
     for r in sorted(keywords.keyword_top_k(q, c, 7).collect(), key=lambda r: (r.question_id, r["rank"])):
@@ -57,6 +59,17 @@ def test_most_postings_of_common_words_are_left_out(library):
     assert keywords.candidates(terms, weights).count() < every / 3
 
 
+def test_common_words_make_no_row_per_pair(spark):
+    """Made-up texts of a few words that all chunks share: no join may pair the questions with the chunks."""
+    words = [f"w{i}" for i in range(12)]
+    text = lambda i, n: " ".join(random.Random(i).sample(words, n))
+    c = spark.createDataFrame([(i, 1, text(i, 6)) for i in range(300)], "faq_id long, pair_no int, text string")
+    q = spark.createDataFrame([(i, text(-i, 4)) for i in range(100)], "question_id long, question string")
+    found = keywords.keyword_top_k(q, c, 5)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 500
+
+
 def test_keyword_search_without_rows(library):
     _, _, q, c = library
     assert keywords.keyword_top_k(q.limit(0), c).count() == keywords.keyword_top_k(q, c.limit(0)).count() == 0
