@@ -98,43 +98,52 @@ def connections(links: DataFrame, pairs: DataFrame, max_hops: int | None = None)
     ``name_a`` and ``name_b``, which differ. Returns the pairs that are connected, by ``max_hops`` links at most if given, with ``hops``, ``path`` (the names, both ends
     included; of several chains the one that sorts first) and ``sources`` of its links.
 
-    The search goes out from both ends in turn, one link at a time, until they meet: each side only sees names
-    within half the distance. Every name reached keeps its first path, and a pair is dropped as soon as it is
-    connected or one end has no new names left.
+    Pairs that are linked themselves are found first. For the others the search goes out from both ends in turn, one link at a time,
+    until they meet: each side only sees names within half the distance. Every name reached keeps its first path, and a pair is
+    dropped as soon as it is connected or one end has no new names left. Meanwhile names are numbers in the order of the names, and the
+    evidence is looked up for the chains found.
     """
-    once = links.groupBy("name_a", "name_b").agg(F.min("source").alias("source"))
-    both = cut_lineage(once.toDF("at", "next", "source").unionByName(once.toDF("next", "at", "source")).groupBy("at", "next").agg(F.min("source").alias("source")))
-    pair, no_sources = ["name_a", "name_b"], F.array().cast(f"array<{both.schema['source'].dataType.simpleString()}>")
-    known = pairs.select(*pair).distinct()
-    for end in pair:  # a name without links leads nowhere
-        known = known.join(both.select(F.col("at").alias(end)).distinct(), end, "left_semi")
-    known = cut_lineage(known.select(*pair))
-    fronts = [known.select(*pair, F.col(end).alias("at"), F.array(end).alias("path"), no_sources.alias("sources")) for end in pair]
+    pair, ends = ["name_a", "name_b"], ["at", "next"]
+    once = links.groupBy(*pair).agg(F.min("source").alias("source"))
+    named = once.toDF(*ends, "source").unionByName(once.toDF("next", "at", "source")).groupBy(*ends).agg(F.min("source").alias("source"))
+    numbers = cut_lineage(links.select(F.explode(F.array(*pair)).alias("name")).distinct().orderBy("name").withColumn("id", F.monotonically_increasing_id()))
+
+    def numbered(df: DataFrame, columns: list[str]) -> DataFrame:
+        for column in columns:  # a name without links has no number and leads nowhere
+            df = df.join(numbers.toDF(column, "_id"), column).drop(column).withColumnRenamed("_id", column)
+        return df
+
+    sourced = cut_lineage(numbered(named, ends))
+    both = sourced.select(*ends)
+    known = cut_lineage(numbered(pairs.select(*pair).distinct(), pair).select(*pair))
+    found = cut_lineage(known.join(both.toDF(*pair), pair).select(*pair, F.lit(1).alias("hops"), F.array(*pair).alias("path")))
+    known = cut_lineage(known.join(found, pair, "left_anti"))
+    fronts = [known.select(*pair, F.col(end).alias("at"), F.array(end).alias("path")) for end in pair]
     reached = [front.select(*pair, "at") for front in fronts]
-    found, hops = None, 0
+    hops = 0
     while max_hops is None or hops < max_hops:
         side, hops = hops % 2, hops + 1
-        if side == 0:
-            path, sources = F.concat("path", F.array("next")), F.concat("sources", F.array("source"))
-        else:
-            path, sources = F.concat(F.array("next"), "path"), F.concat(F.array("source"), "sources")
-        steps = fronts[side].join(both, "at").select(*pair, F.col("next").alias("at"), F.struct(path.alias("path"), sources.alias("sources")).alias("way"))
-        front = cut_lineage(
-            steps.join(reached[side], [*pair, "at"], "left_anti").groupBy(*pair, "at").agg(F.min("way").alias("way")).select(*pair, "at", "way.*"))
+        path = F.concat("path", F.array("next")) if side == 0 else F.concat(F.array("next"), "path")
+        steps = fronts[side].join(both, "at").select(*pair, F.col("next").alias("at"), path.alias("path"))
+        front = cut_lineage(steps.join(reached[side], [*pair, "at"], "left_anti").groupBy(*pair, "at").agg(F.min("path").alias("path")))
         ahead, behind = (front, fronts[1]) if side == 0 else (fronts[0], front)
-        whole = F.struct(
-            F.concat("path", F.slice("rest", 2, F.size("rest"))).alias("path"), F.concat("sources", "rest_sources").alias("sources"))
+        whole = F.concat("path", F.slice("rest", 2, F.size("rest")))
         met = cut_lineage(
-            ahead.join(behind.toDF(*pair, "at", "rest", "rest_sources"), [*pair, "at"]).groupBy(*pair).agg(F.min(whole).alias("way"))
-            .select(*pair, F.lit(hops).alias("hops"), "way.*"))
-        found = met if found is None else found.unionByName(met)
+            ahead.join(behind.toDF(*pair, "at", "rest"), [*pair, "at"]).groupBy(*pair).agg(F.min(whole).alias("path"))
+            .select(*pair, F.lit(hops).alias("hops"), "path"))
+        found = found.unionByName(met)
         still = cut_lineage(front.select(*pair).distinct().join(met, pair, "left_anti"))
         if still.isEmpty():
             break
         reached[side] = reached[side].unionByName(front.select(*pair, "at"))
         fronts[side] = front.join(still, pair, "left_semi")
         fronts[1 - side] = fronts[1 - side].join(still, pair, "left_semi")
-    return found
+    steps = found.select(*pair, "hops", "path", F.posexplode("path").alias("place", "at")).withColumn("next", F.get("path", F.col("place") + 1))
+    told = steps.join(numbers.toDF("name", "at"), "at").join(sourced, ends, "left")
+    chain = F.sort_array(F.collect_list(F.struct("place", "name", "source")))
+    return told.groupBy(*pair, "hops").agg(chain.alias("chain")).select(
+        F.col("chain")[0]["name"].alias("name_a"), F.element_at("chain", -1)["name"].alias("name_b"), "hops",
+        F.col("chain.name").alias("path"), F.slice(F.col("chain.source"), 1, F.col("hops")).alias("sources"))
 
 
 def entity_topics(edges: DataFrame, mentions: DataFrame) -> DataFrame:

@@ -92,3 +92,14 @@ def test_question_entities_are_connected_by_chunks(spark, data_dir):
     for r in rows:
         for a, b, chunk in zip(r.path, r.path[1:], r.chunks):
             assert a in texts[tuple(chunk)] and b in texts[tuple(chunk)]
+
+
+def test_linked_pairs_are_not_searched(spark, monkeypatch):
+    """Made-up names that are all linked with each other: no pair needs a look at its neighbours."""
+    sizes, write = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: (done := write(df), sizes.append(done.count()))[0])
+    rows = [(f"n{i:02}", f"n{j:02}", i * 100 + j) for i in range(40) for j in range(i + 1, 40)]
+    links = spark.createDataFrame(rows, "name_a string, name_b string, source int")
+    found = graph.connections(links, links.select("name_a", "name_b"), 3)
+    assert sorted(map(tuple, found.collect())) == [(a, b, 1, [a, b], [source]) for a, b, source in rows]
+    assert max(sizes) <= 2 * len(rows)
