@@ -175,3 +175,11 @@ def test_last_day_needs_only_the_baseline_days(spark, data_dir):
     assert rows(retail.surge_frame(recent)) == rows(whole)
     plan = retail.surge_frame(recent)._jdf.queryExecution().optimizedPlan().toString()
     assert str(recent.span[0]) in plan
+
+
+def test_training_split_needs_no_features(spark, data_dir, monkeypatch):
+    """The split date is known before the features are computed, and it is the 0.75 quantile of the rows' dates."""
+    split, cuts = modelling.metrics.time_split, []
+    monkeypatch.setattr(modelling.metrics, "time_split", lambda rows, cut=None: (cuts.append(cut), split(rows, cut=cut))[1])
+    frame = modelling.training_frame(spark, os.path.join(data_dir, "sf0.001"), rebuild=True)
+    assert cuts == [frame.selectExpr("percentile(unix_date(sale_date), 0.75)").first()[0]]
