@@ -183,3 +183,17 @@ def test_training_split_needs_no_features(spark, data_dir, monkeypatch):
     monkeypatch.setattr(modelling.metrics, "time_split", lambda rows, cut=None: (cuts.append(cut), split(rows, cut=cut))[1])
     frame = modelling.training_frame(spark, os.path.join(data_dir, "sf0.001"), rebuild=True)
     assert cuts == [frame.selectExpr("percentile(unix_date(sale_date), 0.75)").first()[0]]
+
+
+def test_scores_are_written_once_for_all_metrics(spark, monkeypatch):
+    """Made-up scores, counted whenever a row is scored."""
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def probability(i):
+        scored.add(1)
+        return i / 50
+
+    rows = spark.range(50).select(F.col("id").alias("i"), (F.col("id") % 3 == 0).cast("int").alias("surge_flag"), F.lit(1).alias("prediction"))
+    monkeypatch.setattr(modelling, "scored_test_rows", lambda *a, **k: (None, rows.withColumn("probability", probability("i"))))
+    assert modelling.model_threshold_tuning(spark, "").count() == 1 and scored.value == 50
