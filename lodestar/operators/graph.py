@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LIFT = 10.0  # times as often side by side as by chance
 TOGETHER = 5  # times side by side at least
+PART = 500_000  # names at most whose numbers are gathered in one row
 
 
 def bracketed_names(text: str) -> Column:
@@ -99,14 +100,20 @@ def connections(links: DataFrame, pairs: DataFrame, max_hops: int | None = None)
     included; of several chains the one that sorts first) and ``sources`` of its links.
 
     Pairs that are linked themselves are found first. For the others the search goes out from both ends in turn, one link at a time,
-    until they meet: each side only sees names within half the distance. Every name reached keeps its first path, and a pair is
-    dropped as soon as it is connected or one end has no new names left. Meanwhile names are numbers in the order of the names, and the
+    until they meet: each side only sees names within half the distance. A name that ends several pairs is searched from once. Every name
+    reached keeps its first path, and a pair is dropped as soon as it is connected or one end has no new names left. Meanwhile names are
+    numbers in the order of the names. Neighbours travel as arrays of numbers and are only spread out where they are compared, and the
     evidence is looked up for the chains found.
     """
     pair, ends = ["name_a", "name_b"], ["at", "next"]
     once = links.groupBy(*pair).agg(F.min("source").alias("source"))
     named = once.toDF(*ends, "source").unionByName(once.toDF("next", "at", "source")).groupBy(*ends).agg(F.min("source").alias("source"))
-    numbers = cut_lineage(links.select(F.explode(F.array(*pair)).alias("name")).distinct().orderBy("name").withColumn("id", F.monotonically_increasing_id()))
+    names = cut_lineage(links.select(F.explode(F.array(*pair)).alias("name")).distinct())
+    by_name = names.repartitionByRange(1 + names.count() // PART, "name").sortWithinPartitions("name")
+    numbers = cut_lineage(by_name.withColumn("id", F.monotonically_increasing_id()))
+
+    def part(number: str) -> Column:  # the partition a name was numbered in
+        return F.shiftright(number, 33).alias("part")
 
     def numbered(df: DataFrame, columns: list[str]) -> DataFrame:
         for column in columns:  # a name without links has no number and leads nowhere
@@ -114,30 +121,36 @@ def connections(links: DataFrame, pairs: DataFrame, max_hops: int | None = None)
         return df
 
     sourced = cut_lineage(numbered(named, ends))
-    both = sourced.select(*ends)
+    around = cut_lineage(sourced.groupBy("at", part("next")).agg(F.collect_list("next").alias("next")))
     known = cut_lineage(numbered(pairs.select(*pair).distinct(), pair).select(*pair))
-    found = cut_lineage(known.join(both.toDF(*pair), pair).select(*pair, F.lit(1).alias("hops"), F.array(*pair).alias("path")))
+    found = cut_lineage(known.join(sourced.select(*ends).toDF(*pair), pair).select(*pair, F.lit(1).alias("hops"), F.array(*pair).alias("path")))
     known = cut_lineage(known.join(found, pair, "left_anti"))
-    fronts = [known.select(*pair, F.col(end).alias("at"), F.array(end).alias("path")) for end in pair]
-    reached = [front.select(*pair, "at") for front in fronts]
+    fronts = [known.select(F.col(end).alias("end"), F.col(end).alias("at"), F.array(end).alias("path")).distinct() for end in pair]
+    latest = list(fronts)  # the last two steps: a neighbour reached before was reached in one of them
     hops = 0
     while max_hops is None or hops < max_hops:
         side, hops = hops % 2, hops + 1
-        path = F.concat("path", F.array("next")) if side == 0 else F.concat(F.array("next"), "path")
-        steps = fronts[side].join(both, "at").select(*pair, F.col("next").alias("at"), path.alias("path"))
-        front = cut_lineage(steps.join(reached[side], [*pair, "at"], "left_anti").groupBy(*pair, "at").agg(F.min("path").alias("path")))
-        ahead, behind = (front, fronts[1]) if side == 0 else (fronts[0], front)
+        steps = fronts[side].join(around, "at").select("end", "path", "part", "next", F.lit(True).alias("new"))
+        seen = latest[side].select("end", "path", part("at"), F.array("at").alias("next"), F.lit(False).alias("new"))
+        each = steps.unionByName(seen).repartition("end", "part").select("end", "path", "part", "new", F.explode("next").alias("at"))
+        first = each.groupBy("end", "part", "at").agg(F.min("path").alias("path"), F.bool_and("new").alias("new")).where("new")
+        path = F.concat("path", F.array("at")) if side == 0 else F.concat(F.array("at"), "path")
+        front = cut_lineage(first.select("end", "at", path.alias("path")))
+        latest[side], fronts[side] = fronts[side].unionByName(front), front
+        near = [f.groupBy(F.col("end").alias(end), part("at")).agg(F.collect_list("at").alias(f"near_{end}")) for f, end in zip(fronts, pair)]
+        shared = known.join(near[0], "name_a").join(near[1], ["name_b", "part"]).select(
+            *pair, F.explode(F.array_intersect("near_name_a", "near_name_b")).alias("at"))
         whole = F.concat("path", F.slice("rest", 2, F.size("rest")))
         met = cut_lineage(
-            ahead.join(behind.toDF(*pair, "at", "rest"), [*pair, "at"]).groupBy(*pair).agg(F.min(whole).alias("path"))
-            .select(*pair, F.lit(hops).alias("hops"), "path"))
+            shared.join(fronts[0].toDF("name_a", "at", "path"), ["name_a", "at"]).join(fronts[1].toDF("name_b", "at", "rest"), ["name_b", "at"])
+            .groupBy(*pair).agg(F.min(whole).alias("path")).select(*pair, F.lit(hops).alias("hops"), "path"))
         found = found.unionByName(met)
-        still = cut_lineage(front.select(*pair).distinct().join(met, pair, "left_anti"))
-        if still.isEmpty():
+        known = cut_lineage(known.join(front.select(F.col("end").alias(pair[side])), pair[side], "left_semi").join(met, pair, "left_anti").select(*pair))
+        if known.isEmpty():
             break
-        reached[side] = reached[side].unionByName(front.select(*pair, "at"))
-        fronts[side] = front.join(still, pair, "left_semi")
-        fronts[1 - side] = fronts[1 - side].join(still, pair, "left_semi")
+        for i, end in enumerate(pair):
+            open_ends = known.select(F.col(end).alias("end"))
+            fronts[i], latest[i] = [table.join(open_ends, "end", "left_semi") for table in (fronts[i], latest[i])]
     steps = found.select(*pair, "hops", "path", F.posexplode("path").alias("place", "at")).withColumn("next", F.get("path", F.col("place") + 1))
     told = steps.join(numbers.toDF("name", "at"), "at").join(sourced, ends, "left")
     chain = F.sort_array(F.collect_list(F.struct("place", "name", "source")))

@@ -103,3 +103,17 @@ def test_linked_pairs_are_not_searched(spark, monkeypatch):
     found = graph.connections(links, links.select("name_a", "name_b"), 3)
     assert sorted(map(tuple, found.collect())) == [(a, b, 1, [a, b], [source]) for a, b, source in rows]
     assert max(sizes) <= 2 * len(rows)
+
+
+def test_pairs_with_a_common_end_share_its_search(spark, monkeypatch):
+    """Made-up names: 15 on each side, all three links apart. What is written grows with the names, not with their 225 pairs."""
+    sizes, write = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: (done := write(df), sizes.append(done.count()))[0])
+    left, right = [f"a{i:02}" for i in range(15)], [f"z{i:02}" for i in range(15)]
+    rows = [(f"m{i:02}", f"n{i:02}", i) for i in range(20)]
+    rows += [(a, f"m{i:02}", 100 + i) for a in left for i in range(20)] + [(f"n{i:02}", z, 200 + i) for z in right for i in range(20)]
+    links = spark.createDataFrame(rows, "name_a string, name_b string, source int")
+    pairs = spark.createDataFrame([(a, z) for a in left for z in right], "name_a string, name_b string")
+    found = sorted(map(tuple, graph.connections(links, pairs).collect()))
+    assert found == [(a, z, 3, [a, "m00", "n00", z], [100, 0, 200]) for a in left for z in right]
+    assert max(sizes) <= 2 * len(rows)
