@@ -2,6 +2,7 @@
 (round trip against its component jobs), vectors, the FAQ index refresh, re-ranking and
 the entity graph (brute force)."""
 
+import datetime as dt
 import hashlib
 import math
 import os
@@ -12,6 +13,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar import schemas
 from lodestar.operators import graph, retrieval
 from lodestar.plans import faq, modelling, retail
 from lodestar.sources.tables import read_raw
@@ -197,3 +199,38 @@ def test_scores_are_written_once_for_all_metrics(spark, monkeypatch):
     rows = spark.range(50).select(F.col("id").alias("i"), (F.col("id") % 3 == 0).cast("int").alias("surge_flag"), F.lit(1).alias("prediction"))
     monkeypatch.setattr(modelling, "scored_test_rows", lambda *a, **k: (None, rows.withColumn("probability", probability("i"))))
     assert modelling.model_threshold_tuning(spark, "").count() == 1 and scored.value == 50
+
+
+def test_only_fitted_series_need_features(spark, tmp_path, monkeypatch):
+    """Made-up sales of 40 series: the model is fitted on the same rows as from the whole frame, without the features of all series."""
+    start = dt.date(2024, 1, 1)
+    sales = [(s, k, start + dt.timedelta(t), (s * k * t) % 11 + 30 * (t % 17 == s), 2.5, t % 5 == 0, None, dt.datetime(2024, 6, 1))
+             for s in range(8) for k in range(5) for t in range(60) if (s + k + t) % 4]
+    tables = {
+        "daily_sales": sales,
+        "stock_levels": [(s, k, day, units, 1, 0, at) for s, k, day, units, _, _, _, at in sales[::3]],
+        "store_sites": [(s, f"store {s}", 10.0 + s, 20.0, 100, "Mall", "north", "urban", start) for s in range(8)],
+        "sku_catalog": [(k, f"sku {k}", "water", "b", 1, 3) for k in range(5)],
+        "hazard_alerts": [(1, dt.datetime(2024, 1, 9), "flood", start, start + dt.timedelta(9), dt.date(2024, 1, 9), 12.0, 20.0, 3, "")],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.RAW[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    panels, fitted, features = [], [], modelling.surge_frame
+
+    class Fitted(Exception):
+        pass
+
+    class Pipeline:
+        def fit(self, train):
+            fitted.append(sorted(map(repr, train.select(sorted(train.columns)).collect())))
+            raise Fitted
+
+    monkeypatch.setattr(modelling, "FIT_ROWS", 12)
+    monkeypatch.setattr(modelling, "surge_frame", lambda inp: (panels.append(features(inp)), panels[-1])[1])
+    monkeypatch.setattr(modelling.model, "surge_pipeline", lambda *a, **k: Pipeline())
+    with pytest.raises(Fitted):
+        modelling.fit_or_load(spark, str(tmp_path))
+    with pytest.raises(Fitted):
+        modelling.fit_or_load(spark, str(tmp_path), modelling.training_frame(spark, str(tmp_path)))
+    assert fitted[0] == fitted[1] != []
+    assert [p.select("store_id", "sku_id").distinct().count() < 40 for p in panels] == [True, False]
